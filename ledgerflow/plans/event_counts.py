@@ -33,3 +33,7 @@ def accounts_count(accounts: DataFrame) -> DataFrame:
 CUSTOMERS_COUNT_SQL = f"SELECT count(*) AS \"COUNT\" FROM {_v.CUSTOMERS} WHERE {_v.valid_key('document_id')}"
 TRANSACTIONS_COUNT_SQL = f"SELECT count(*) AS \"COUNT\" FROM {_v.TRADES} WHERE {_v.valid_key('account_id')}"
 ACCOUNTS_COUNT_SQL = f"SELECT count(*) AS \"COUNT\" FROM {_v.ACCOUNTS} WHERE {_v.valid_key('document_id')}"
+
+# Non-NULL raw messages of the trade feed, repeats included: what a replay
+# of the feed from JSON-lines files must deliver.
+REPLAYED_VALUES_SQL = "SELECT value FROM trade_feed WHERE value IS NOT NULL"

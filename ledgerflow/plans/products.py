@@ -130,3 +130,22 @@ SELECT * FROM (
     CAST(row_number() OVER (PARTITION BY window_start ORDER BY count DESC, product ASC NULLS LAST) AS INTEGER) AS "index"
   FROM ({PRODUCT_WINDOW_COUNTS_SQL}))
 WHERE "index" <= 3"""
+
+
+def _live_accounts_sql() -> str:
+    from ledgerflow.plans.documents import ACCOUNT_CURRENT_STATE_SQL
+
+    return f"({ACCOUNT_CURRENT_STATE_SQL})"
+
+
+PRODUCT_REACH_CURRENT_SQL = f"""
+SELECT product, count(*) AS accounts, count(*) / (SELECT count(*) FROM {_live_accounts_sql()}) AS share
+FROM (SELECT DISTINCT doc_id, unnest(products) AS product FROM {_live_accounts_sql()})
+WHERE product IS NOT NULL GROUP BY product"""
+
+PRODUCT_PAIRS_SQL = f"""
+WITH p AS (SELECT DISTINCT doc_id, unnest(products) AS product FROM {_live_accounts_sql()})
+SELECT a.product AS product_a, b.product AS product_b, count(*) AS accounts
+FROM p a JOIN p b ON a.doc_id = b.doc_id AND a.product < b.product
+WHERE a.product IS NOT NULL AND b.product IS NOT NULL
+GROUP BY a.product, b.product"""

@@ -122,6 +122,7 @@ def decoded_view(table: str, doc: dict[str, str]) -> str:
     {_str('$.operationType')} AS operation_type,
     {_str('$._id._data')} AS event_token,
     nullif(regexp_extract({_str('$.documentKey._id')}, '[0-9a-fA-F]{{24}}'), '') AS doc_id,
+    {_str('$.documentKey._id')} AS document_key,
     {_str('$.clusterTime')} AS cluster_time,
     {event_time_sql("TRY_CAST(" + _str('$.clusterTime') + " AS BIGINT)")} AS event_time,
     (j IS NOT NULL AND json_type(j, '$.fullDocument') = 'OBJECT') AS has_document,

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerflow.functions.columns import doc_id_from_key, event_time_from_millis
 from ledgerflow.schemas import (
@@ -37,6 +38,7 @@ ENVELOPE_COLUMNS = (
     "operation_type",
     "event_token",
     "doc_id",
+    "document_key",
     "cluster_time",
     "event_time",
     "has_document",
@@ -56,22 +58,31 @@ def decode_feed(
     fields: list[str] | None = None,
     keep: tuple[str, ...] = RECORD_COLUMNS,
     keep_value: bool = False,
+    document_as_text: bool = False,
 ) -> DataFrame:
     """Typed change events of one collection, one row per input row.
 
     Output columns: the broker columns of ``keep`` that ``raw`` has, then
     ``is_object`` (the value is a JSON object), ``operation_type``,
     ``event_token`` (envelope ``_id._data``), ``doc_id`` (24-hex id from
-    ``documentKey``), ``cluster_time`` (clusterTime as text),
+    ``documentKey``), ``document_key`` (documentKey ``_id`` as sent),
+    ``cluster_time`` (clusterTime as text),
     ``event_time`` (clusterTime as epoch ms cut to whole seconds),
     ``has_document`` and the document fields (``_id`` as ``document_id``),
-    pruned to ``fields`` when given.
+    pruned to ``fields`` when given.  With ``document_as_text`` the
+    document is kept whole as JSON text in ``document_json`` instead.
     """
     present = [c for c in keep if c in raw.columns]
     if keep_value:
         present.append("value")
     schema = envelope_schema(collection, fields)
-    doc_fields = [f.name for f in schema["fullDocument"].dataType.fields]
+    if document_as_text:
+        schema = StructType(
+            [StructField("fullDocument", StringType()) if f.name == "fullDocument" else f for f in schema.fields]
+        )
+        doc_fields = []
+    else:
+        doc_fields = [f.name for f in schema["fullDocument"].dataType.fields]
     parsed = F.from_json(
         F.col("value"), schema, {"columnNameOfCorruptRecord": MALFORMED_COLUMN}
     )
@@ -95,10 +106,12 @@ def decode_feed(
         ok(F.col("operationType")).alias("operation_type"),
         ok(F.col("_id._data")).alias("event_token"),
         ok(doc_id_from_key(F.col("documentKey._id"))).alias("doc_id"),
+        ok(F.col("documentKey._id")).alias("document_key"),
         ok(F.col("clusterTime")).alias("cluster_time"),
         ok(event_time_from_millis(F.col("clusterTime"))).alias("event_time"),
         (F.col("is_object") & doc.isNotNull()).alias("has_document"),
         *[ok(doc[n]).alias(_doc_column(n)) for n in doc_fields],
+        *([ok(doc).alias("document_json")] if document_as_text else []),
     )
 
 

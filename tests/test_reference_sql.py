@@ -7,6 +7,11 @@ import pytest
 
 from ledgerflow.jobs import feeds
 from ledgerflow.plans import alerts, cash_flow, demographics, event_counts, products, symbols
+from ledgerflow.jobs import customers as customer_jobs
+from ledgerflow.jobs import documents as document_jobs
+from ledgerflow.jobs import estimates, feeds_io
+from ledgerflow.jobs import quality as quality_jobs
+from ledgerflow.plans import approx, customers, documents, landing, quality
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -42,6 +47,44 @@ CASES = {
     "hourly_symbol_flow": (feeds.hourly_symbol_flow, symbols.HOURLY_SYMBOL_FLOW_SQL),
 }
 
+CASES.update(
+    {
+        "trade_current_state": (document_jobs.trade_current_state, documents.TRADE_CURRENT_STATE_SQL),
+        "account_current_state": (document_jobs.account_current_state, documents.ACCOUNT_CURRENT_STATE_SQL),
+        "customer_current_state": (document_jobs.customer_current_state, documents.CUSTOMER_CURRENT_STATE_SQL),
+        "account_history": (document_jobs.account_history, documents.ACCOUNT_HISTORY_SQL),
+        "customer_history": (document_jobs.customer_history, documents.CUSTOMER_HISTORY_SQL),
+        "deleted_documents": (document_jobs.deleted_documents, documents.DELETED_DOCUMENTS_SQL),
+        "live_document_counts": (document_jobs.live_document_counts, documents.LIVE_DOCUMENT_COUNTS_SQL),
+        "dedup_redelivered_trades": (document_jobs.dedup_redelivered_trades, documents.DEDUP_REDELIVERED_TRADES_SQL),
+        "land_trade_feed": (document_jobs.land_trade_feed, landing.LAND_TRADE_FEED_SQL),
+        "land_account_feed": (document_jobs.land_account_feed, landing.LAND_ACCOUNT_FEED_SQL),
+        "land_customer_feed": (document_jobs.land_customer_feed, landing.LAND_CUSTOMER_FEED_SQL),
+        "quarantine_bad_records": (document_jobs.quarantine_bad_records, landing.QUARANTINE_BAD_RECORDS_SQL),
+        "feed_event_counts": (quality_jobs.feed_event_counts, quality.FEED_EVENT_COUNTS_SQL),
+        "field_quality_profile": (quality_jobs.field_quality_profile, quality.FIELD_QUALITY_PROFILE_SQL),
+        "undeclared_field_counts": (quality_jobs.undeclared_field_counts, quality.UNDECLARED_FIELD_COUNTS_SQL),
+        "bad_event_time_records": (quality_jobs.bad_event_time_records, quality.BAD_EVENT_TIME_RECORDS_SQL),
+        "total_mismatch_records": (quality_jobs.total_mismatch_records, quality.TOTAL_MISMATCH_RECORDS_SQL),
+        "unexpected_code_values": (quality_jobs.unexpected_code_values, quality.UNEXPECTED_CODE_VALUES_SQL),
+        "trade_feed_lateness": (quality_jobs.trade_feed_lateness, quality.TRADE_FEED_LATENESS_SQL),
+        "late_trade_records": (quality_jobs.late_trade_records, quality.LATE_TRADE_RECORDS_SQL),
+        "customer_account_links": (customer_jobs.customer_account_links, customers.CUSTOMER_ACCOUNT_LINKS_SQL),
+        "customer_net_flow": (customer_jobs.customer_net_flow, customers.CUSTOMER_NET_FLOW_SQL),
+        "net_flow_by_age_band": (customer_jobs.net_flow_by_age_band, customers.NET_FLOW_BY_AGE_BAND_SQL),
+        "age_demographic_current": (customer_jobs.age_demographic_current, customers.AGE_DEMOGRAPHIC_CURRENT_SQL),
+        "joint_account_groups": (customer_jobs.joint_account_groups, customers.JOINT_ACCOUNT_GROUPS_SQL),
+        "orphan_trade_accounts": (customer_jobs.orphan_trade_accounts, customers.ORPHAN_TRADE_ACCOUNTS_SQL),
+        "account_activity_summary": (customer_jobs.account_activity_summary, customers.ACCOUNT_ACTIVITY_SUMMARY_SQL),
+        "alerts_with_customer": (customer_jobs.alerts_with_customer, customers.ALERTS_WITH_CUSTOMER_SQL),
+        "product_reach_current": (customer_jobs.product_reach_current, products.PRODUCT_REACH_CURRENT_SQL),
+        "product_pairs": (customer_jobs.product_pairs, products.PRODUCT_PAIRS_SQL),
+        "approx_heavy_hitter_accounts": (estimates.approx_heavy_hitter_accounts, approx.APPROX_HEAVY_HITTER_ACCOUNTS_SQL),
+        "stats_feed_round_trip": (feeds_io.stats_feed_round_trip, alerts.TRANSACTION_STATS_SQL),
+        "load_result_document": (feeds_io.load_result_document, cash_flow.NET_WEALTH_SQL),
+    }
+)
+
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_on_odd_rows(spark, odd_dir, name):
