@@ -27,7 +27,7 @@ def build_session(master: str | None = None, app_name: str = "ledgerflow", **con
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for key, value in {**SESSION_DEFAULTS, **conf}.items():
         builder = builder.config(key.replace("__", "."), value)
     spark = builder.getOrCreate()

@@ -54,9 +54,12 @@ def read_stats_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STATS_SCHEMA).option("mode", "PERMISSIVE").json(path)
 
 
-def stream_stats_feed(spark: SparkSession, path: str) -> DataFrame:
+def stream_stats_feed(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Typed baseline rows from a statistics feed folder, as a file stream."""
-    return spark.readStream.schema(STATS_SCHEMA).option("mode", "PERMISSIVE").json(path)
+    reader = spark.readStream.schema(STATS_SCHEMA).option("mode", "PERMISSIVE")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.json(path)
 
 
 def write_json_documents(df: DataFrame, path: str) -> None:
