@@ -46,6 +46,11 @@ def customer_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_state(spark, tables_dir)
 
 
+def account_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net share quantity per account and symbol from live trade documents."""
+    return documents.account_positions(trade_state(spark, tables_dir))
+
+
 def account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Version history of account documents."""
     return documents.account_history(events(spark, tables_dir, ACCOUNTS, _STATE_FIELDS["accounts"]))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import date_from_millis
+from ledgerflow.functions.columns import date_from_millis, is_valid_key
 from ledgerflow.operators.state import EVENT_ORDER, first_per_key, latest_per_key, next_time
 from ledgerflow.plans import sql_views as _v
 
@@ -259,3 +259,29 @@ DELETED_DOCUMENTS_SQL = "\nUNION ALL\n".join(
     _deleted_sql(t, v)
     for t, v in (("trade_feed", _v.TRADES), ("account_feed", _v.ACCOUNTS), ("customer_feed", _v.CUSTOMERS))
 )
+
+
+def account_positions(trade_state: DataFrame) -> DataFrame:
+    """Net share quantity per (account, symbol) over live trade documents:
+    bought minus sold amounts; other codes are only counted.
+    Columns: account_id, symbol, bought, sold, net_quantity, other_codes."""
+    live = trade_state.where(is_valid_key("account_id") & F.col("symbol").isNotNull())
+    code, amount = F.col("transaction_code"), F.col("amount").cast("bigint")
+    agg = live.groupBy("account_id", "symbol").agg(
+        F.coalesce(F.sum(F.when(code == "buy", amount)), F.lit(0)).cast("bigint").alias("bought"),
+        F.coalesce(F.sum(F.when(code == "sell", amount)), F.lit(0)).cast("bigint").alias("sold"),
+        F.count(F.when(code.isNull() | ~code.isin("buy", "sell"), 1)).alias("other_codes"),
+    )
+    return agg.select(
+        "account_id", "symbol", "bought", "sold", (F.col("bought") - F.col("sold")).alias("net_quantity"), "other_codes"
+    )
+
+
+ACCOUNT_POSITIONS_SQL = f"""
+SELECT account_id, symbol, bought, sold, bought - sold AS net_quantity, other_codes FROM (
+  SELECT account_id, symbol,
+    coalesce(sum(amount) FILTER (WHERE transaction_code = 'buy'), 0)::BIGINT AS bought,
+    coalesce(sum(amount) FILTER (WHERE transaction_code = 'sell'), 0)::BIGINT AS sold,
+    count(*) FILTER (WHERE transaction_code IS NULL OR transaction_code NOT IN ('buy', 'sell')) AS other_codes
+  FROM ({TRADE_CURRENT_STATE_SQL}) WHERE {_v.valid_key('account_id')} AND symbol IS NOT NULL
+  GROUP BY account_id, symbol)"""

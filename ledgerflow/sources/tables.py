@@ -19,9 +19,21 @@ def read_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, table))
 
 
-def read_feed(spark: SparkSession, tables_dir: str, collection: Collection) -> DataFrame:
-    """The raw archived feed of one collection (one row per broker record)."""
-    return read_table(spark, tables_dir, collection.table)
+def read_feed(spark: SparkSession, tables_dir: str, collection: Collection,
+              min_partitions: int | None = None) -> DataFrame:
+    """The raw archived feed of one collection (one row per broker record).
+
+    Decoding JSON is the costly step of every job and runs where the rows
+    are read.  A large archive is read in many splits already; a feed that
+    arrives in fewer splits than the cluster has cores (one Parquet row
+    group, say) is spread round-robin first, so the decode still uses every
+    core.  ``min_partitions`` defaults to the default parallelism.
+    """
+    df = read_table(spark, tables_dir, collection.table)
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target)
+    return df
 
 
 def read_trade_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

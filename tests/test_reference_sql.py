@@ -53,6 +53,7 @@ CASES.update(
         "account_current_state": (document_jobs.account_current_state, documents.ACCOUNT_CURRENT_STATE_SQL),
         "customer_current_state": (document_jobs.customer_current_state, documents.CUSTOMER_CURRENT_STATE_SQL),
         "account_history": (document_jobs.account_history, documents.ACCOUNT_HISTORY_SQL),
+        "account_positions": (document_jobs.account_positions, documents.ACCOUNT_POSITIONS_SQL),
         "customer_history": (document_jobs.customer_history, documents.CUSTOMER_HISTORY_SQL),
         "deleted_documents": (document_jobs.deleted_documents, documents.DELETED_DOCUMENTS_SQL),
         "live_document_counts": (document_jobs.live_document_counts, documents.LIVE_DOCUMENT_COUNTS_SQL),
