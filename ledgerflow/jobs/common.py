@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.schemas import Collection
-from ledgerflow.session import use_utc
+from ledgerflow.session import checkpoint_root, use_utc
 from ledgerflow.sources.decode import decode_feed
 from ledgerflow.sources.tables import read_feed
 
@@ -34,6 +34,20 @@ def records(spark: SparkSession, tables_dir: str, collection: Collection,
     return events(spark, tables_dir, collection, fields).dropDuplicates(RECORD_KEY)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a decoded intermediate once, as a reliable checkpoint in the
+    shared checkpoint folder, and read it back.
+
+    Plans that use one decoded feed in two branches (an aggregate and a
+    join back, a prefix and a per-row pass) would otherwise parse the JSON
+    text twice; the checkpoint holds only the narrow typed columns and also
+    cuts the lineage, so a lost executor recomputes from it, not from the
+    raw feed.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def replay_clock(spark: SparkSession, tables_dir: str, collection: Collection) -> dt.datetime:
     """Default ``now`` for replaying an archived feed: the midpoint of its
     broker-arrival span, in whole seconds (UTC).

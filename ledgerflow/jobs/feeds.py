@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.jobs.common import events, records, resolve_now
+from ledgerflow.jobs.common import events, materialize, records, resolve_now
 from ledgerflow.plans import alerts, cash_flow, demographics, event_counts, products, symbols
 from ledgerflow.schemas import ACCOUNTS, CUSTOMERS, TRADES
 
@@ -59,7 +59,7 @@ def net_flow_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_running_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running net flow per account after each distinct trade record."""
     fields = ["account_id", "transaction_code", "total"]
-    return cash_flow.account_running_net_flow(records(spark, tables_dir, TRADES, fields))
+    return cash_flow.account_running_net_flow(materialize(records(spark, tables_dir, TRADES, fields)))
 
 
 def trending_list_of_products(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
@@ -107,32 +107,34 @@ def high_risk_accounts(spark: SparkSession, tables_dir: str, now=None) -> DataFr
     """Large-buy alerts against fresh baselines at ``now``."""
     now = resolve_now(spark, tables_dir, TRADES, now)
     fields = ["account_id", "transaction_code", "total"]
-    return alerts.high_risk_accounts(events(spark, tables_dir, TRADES, fields), now)
+    return alerts.high_risk_accounts(materialize(events(spark, tables_dir, TRADES, fields)), now)
 
 
 def buy_z_scores(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
     """Every buy record after a fresh baseline with its z-score."""
     now = resolve_now(spark, tables_dir, TRADES, now)
     fields = ["account_id", "transaction_code", "total"]
-    return alerts.buy_z_scores(records(spark, tables_dir, TRADES, fields), now)
+    return alerts.buy_z_scores(materialize(records(spark, tables_dir, TRADES, fields)), now)
 
 
 def high_risk_account_summary(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
     """Per alerted account: alert count, highest z-score and largest total."""
     now = resolve_now(spark, tables_dir, TRADES, now)
     fields = ["account_id", "transaction_code", "total"]
-    return alerts.high_risk_account_summary(events(spark, tables_dir, TRADES, fields), now)
+    return alerts.high_risk_account_summary(materialize(events(spark, tables_dir, TRADES, fields)), now)
 
 
 def buy_z_scores_all_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buys scored against all earlier records of their account."""
     fields = ["account_id", "transaction_code", "total"]
-    return alerts.buy_z_scores_all_history(records(spark, tables_dir, TRADES, fields))
+    return alerts.buy_z_scores_all_history(materialize(records(spark, tables_dir, TRADES, fields)))
 
 
 def running_transaction_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running per-account statistics after each distinct trade record."""
-    return alerts.running_transaction_stats(records(spark, tables_dir, TRADES, ["account_id", "total"]))
+    return alerts.running_transaction_stats(
+        materialize(records(spark, tables_dir, TRADES, ["account_id", "total"]))
+    )
 
 
 def symbol_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,13 +26,16 @@ def read_feed(spark: SparkSession, tables_dir: str, collection: Collection,
     Decoding JSON is the costly step of every job and runs where the rows
     are read.  A large archive is read in many splits already; a feed that
     arrives in fewer splits than the cluster has cores (one Parquet row
-    group, say) is spread round-robin first, so the decode still uses every
-    core.  ``min_partitions`` defaults to the default parallelism.
+    group, say) is first hashed on its record key, so the decode still uses
+    every core, copies of one record meet in one task, and a later
+    de-duplication by record key needs no second shuffle.
+    ``min_partitions`` defaults to the default parallelism.
     """
     df = read_table(spark, tables_dir, collection.table)
     target = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target)
+        key = [c for c in ("topic", "kafka_partition", "kafka_offset") if c in df.columns]
+        df = df.repartition(target, *key) if key else df.repartition(target)
     return df
 
 
