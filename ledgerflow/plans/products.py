@@ -74,10 +74,8 @@ def product_reach_current(account_state: DataFrame) -> DataFrame:
         .groupBy("product")
         .agg(F.count(F.lit(1)).alias("accounts"))
     )
-    # One-row total; a cross join with a single row is a broadcast of one value.
-    return held.crossJoin(F.broadcast(total)).select(
-        "product", "accounts", (F.col("accounts") / F.col("_live")).alias("share")
-    )
+    # The number of live documents is a scalar subquery, evaluated once.
+    return held.select("product", "accounts", (F.col("accounts") / total.scalar()).alias("share"))
 
 
 def product_pairs(account_state: DataFrame) -> DataFrame:

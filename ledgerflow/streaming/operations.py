@@ -151,3 +151,45 @@ def read_result(spark, op: Operation | str, sink_path: str) -> DataFrame:
     if op.mode == "update":
         return sinks.read_changelog(spark, sink_path, list(op.key))
     return sinks.read_appended(spark, sink_path)
+
+
+def start_console(op: Operation | str, raw: DataFrame, checkpoint: str, clock: Clock = wall_clock,
+                  rows: int = 20) -> StreamingQuery:
+    """Print an operation's result each trigger (its finish step applied),
+    for watching a feed by hand."""
+    if isinstance(op, str):
+        op = OPERATIONS[op]
+    decoded = decode_feed(raw, op.collection, list(op.fields) if op.fields is not None else None)
+    result = op.transform(decoded, clock())
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        out = op.finish(batch, clock()) if op.finish else batch
+        out.show(rows, truncate=False)
+
+    writer = result.writeStream.queryName(f"{op.name}_console").outputMode(op.mode).option(
+        "checkpointLocation", checkpoint
+    ).foreachBatch(show)
+    return _trigger(writer, op.trigger_seconds, False).start()
+
+
+def start_kafka_publish(op: Operation | str, raw: DataFrame, key: str, kafka_options: dict[str, str],
+                        checkpoint: str, clock: Clock = wall_clock) -> StreamingQuery:
+    """Publish an operation's result rows as keyed flat-JSON messages to a
+    Kafka topic (``kafka_options`` from :func:`ledgerflow.sources.kafka.sink_options`).
+
+    Each micro-batch is written with the batch Kafka writer inside
+    ``foreachBatch``, which works for every output mode.
+    """
+    if isinstance(op, str):
+        op = OPERATIONS[op]
+    decoded = decode_feed(raw, op.collection, list(op.fields) if op.fields is not None else None)
+    result = op.transform(decoded, clock())
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        out = op.finish(batch, clock()) if op.finish else batch
+        publish.encode_messages(out, key).write.format("kafka").options(**kafka_options).save()
+
+    writer = result.writeStream.queryName(f"{op.name}_kafka").outputMode(op.mode).option(
+        "checkpointLocation", checkpoint
+    ).foreachBatch(send)
+    return _trigger(writer, op.trigger_seconds, False).start()
