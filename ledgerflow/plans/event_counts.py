@@ -37,3 +37,9 @@ ACCOUNTS_COUNT_SQL = f"SELECT count(*) AS \"COUNT\" FROM {_v.ACCOUNTS} WHERE {_v
 # Non-NULL raw messages of the trade feed, repeats included: what a replay
 # of the feed from JSON-lines files must deliver.
 REPLAYED_VALUES_SQL = "SELECT value FROM trade_feed WHERE value IS NOT NULL"
+
+# Every archived record of the trade topic, as a subscription from the
+# earliest offset delivers it.
+SUBSCRIBED_TRADE_RECORDS_SQL = (
+    "SELECT topic, kafka_partition, kafka_offset, value, timezone('UTC', broker_ts) AS broker_ts FROM trade_feed"
+)

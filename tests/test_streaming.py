@@ -140,3 +140,48 @@ def test_landing_and_quarantine_partition_the_records(spark, odd_dir):
 
 def test_raw_schema_is_the_archived_layout(spark, odd_dir):
     assert read_feed(spark, odd_dir, TRADES).schema.simpleString() == RAW_FEED_SCHEMA.simpleString()
+
+
+def test_streaming_landing_splits_records_once_across_restarts(spark, odd_dir, tmp_path):
+    from ledgerflow.streaming import landing as stream_landing
+
+    stage = str(tmp_path / "stage")
+    slices = stage_time_slices(read_feed(spark, odd_dir, TRADES), stage, slice_seconds=6 * 3600)
+    live = str(tmp_path / "live")
+    landed, bad, ckpt = str(tmp_path / "landed"), str(tmp_path / "bad"), str(tmp_path / "ckpt")
+
+    def run(paths):
+        for p in paths:
+            spark.read.parquet(p).write.parquet(os.path.join(live, os.path.basename(p)))
+        raw = parquet_feed_stream(spark, os.path.join(live, "*", "*.parquet"), max_files_per_trigger=1)
+        stream_landing.start_landing(raw, TRADES, landed, bad, ckpt, available_now=True).awaitTermination()
+
+    run(slices[: len(slices) // 2])
+    run(slices[len(slices) // 2:])
+    got = spark.read.parquet(landed).drop("batch_id")
+    same_rows(got, document_jobs.land_trade_feed(spark, odd_dir))
+    quarantined = spark.read.parquet(bad).drop("batch_id").where("topic = 'mongodb.oltp.transactions'")
+    assert quarantined.count() == document_jobs.quarantine_bad_records(spark, odd_dir).where(
+        "topic = 'mongodb.oltp.transactions'").count()
+
+
+def test_streaming_current_state_matches_batch(spark, odd_dir, tmp_path):
+    from ledgerflow.streaming import landing as stream_landing
+
+    stage = str(tmp_path / "stage")
+    stage_time_slices(read_feed(spark, odd_dir, ACCOUNTS), stage, slice_seconds=6 * 3600)
+    raw = parquet_feed_stream(spark, sliced_feed_glob(stage), max_files_per_trigger=1)
+    changes = str(tmp_path / "changes")
+    stream_landing.start_current_state(raw, ACCOUNTS, changes, str(tmp_path / "ckpt"), available_now=True).awaitTermination()
+    same_rows(stream_landing.read_current_state(spark, ACCOUNTS, changes), document_jobs.account_current_state(spark, odd_dir))
+
+
+def test_streaming_dedup_keeps_one_row_per_event_token(spark, odd_dir, tmp_path):
+    from ledgerflow.streaming import landing as stream_landing
+
+    raw = parquet_feed_stream(spark, os.path.join(odd_dir, "trade_feed*.parquet"))
+    out = str(tmp_path / "dedup")
+    stream_landing.start_dedup_trades(raw, TRADES, out, str(tmp_path / "ckpt"), available_now=True).awaitTermination()
+    got = spark.read.parquet(out)
+    assert got.count() == got.select("event_token").distinct().count()
+    assert got.count() == document_jobs.dedup_redelivered_trades(spark, odd_dir).count()
