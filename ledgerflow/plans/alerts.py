@@ -189,7 +189,7 @@ def running_transaction_stats(records: DataFrame, bucket_seconds: int = 60) -> D
     )
 
 
-# Reference SQL (DuckDB, over the archived feed tables) for the tests.
+# DuckDB SQL over the archived feed tables stating the same result; the tests compare the two.
 _CLOCK = _v.replay_clock("trade_feed")
 
 TRANSACTION_STATS_SQL = f"""

@@ -75,7 +75,7 @@ def account_running_net_flow(records: DataFrame, bucket_seconds: int = 60) -> Da
     )
 
 
-# Reference SQL (DuckDB, over the archived feed tables) for the tests.
+# DuckDB SQL over the archived feed tables stating the same result; the tests compare the two.
 _NAMED = f"(SELECT * FROM {_v.TRADES} WHERE {_v.valid_key('account_id')})"
 
 NET_WEALTH_SQL = f"SELECT account_id, sum({_v.signed_total()}) AS total FROM {_NAMED} GROUP BY account_id"

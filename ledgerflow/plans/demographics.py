@@ -42,7 +42,7 @@ def age_demographic_current(customer_state: DataFrame, now) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the archived feed tables) for the tests.
+# DuckDB SQL over the archived feed tables stating the same result; the tests compare the two.
 def age_band_sql(age: str, unknown: str = "< 18") -> str:
     """The age-band CASE expression over an integer age column."""
     return f"""(CASE WHEN {age} IS NULL THEN '{unknown}' WHEN {age} < 18 THEN '< 18'

@@ -168,7 +168,7 @@ def dedup_redelivered_trades(records: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the archived feed tables) for the tests.
+# DuckDB SQL over the archived feed tables stating the same result; the tests compare the two.
 def _mergeable(view: str) -> str:
     return f"(SELECT * FROM {view} WHERE is_object AND doc_id IS NOT NULL AND event_time IS NOT NULL)"
 

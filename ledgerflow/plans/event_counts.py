@@ -29,7 +29,7 @@ def accounts_count(accounts: DataFrame) -> DataFrame:
     return global_count(accounts.where(is_valid_key("document_id")))
 
 
-# Reference SQL (DuckDB, over the archived feed tables) for the tests.
+# DuckDB SQL over the archived feed tables stating the same result; the tests compare the two.
 CUSTOMERS_COUNT_SQL = f"SELECT count(*) AS \"COUNT\" FROM {_v.CUSTOMERS} WHERE {_v.valid_key('document_id')}"
 TRANSACTIONS_COUNT_SQL = f"SELECT count(*) AS \"COUNT\" FROM {_v.TRADES} WHERE {_v.valid_key('account_id')}"
 ACCOUNTS_COUNT_SQL = f"SELECT count(*) AS \"COUNT\" FROM {_v.ACCOUNTS} WHERE {_v.valid_key('document_id')}"

@@ -89,7 +89,7 @@ def quarantine(records: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the archived feed tables) for the tests.
+# DuckDB SQL over the archived feed tables stating the same result; the tests compare the two.
 LAND_TRADE_FEED_SQL = f"""
 SELECT kafka_partition, kafka_offset, broker_ts, operation_type, doc_id, cluster_time, event_time,
   account_id, symbol, transaction_code, amount, price, total, {_v.date_sql('date')} AS trade_date

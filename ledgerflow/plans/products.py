@@ -98,7 +98,7 @@ def product_pairs(account_state: DataFrame) -> DataFrame:
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("accounts"))
 
 
-# Reference SQL (DuckDB, over the archived feed tables) for the tests.
+# DuckDB SQL over the archived feed tables stating the same result; the tests compare the two.
 _CLOCK = _v.replay_clock("account_feed")
 _KEYED = f"(SELECT * FROM {_v.ACCOUNTS} WHERE {_v.valid_key('document_id')} AND event_time IS NOT NULL)"
 

@@ -4,7 +4,7 @@ These fragments state, independently of Spark, what each decoded column
 holds: a NULL or invalid record decodes to NULL fields, a field of the
 wrong JSON type to NULL, a JSON number read as text keeps its digits, and
 event time is clusterTime as epoch milliseconds cut to whole seconds.  The
-per-query reference SQL built from them is used by the tests to check the
+per-query SQL built from them is used by the tests to check the
 Spark plans row for row.
 """
 

@@ -204,7 +204,7 @@ def hourly_symbol_flow(records: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the archived feed tables) for the tests.
+# DuckDB SQL over the archived feed tables stating the same result; the tests compare the two.
 _CLOCK = _v.replay_clock("trade_feed")
 _NAMED_TIMED = f"(SELECT * FROM {_v.TRADES} WHERE {_v.valid_key('account_id')} AND event_time IS NOT NULL)"
 _NAMED_TIMED_RECORDS = (

@@ -74,7 +74,7 @@ def start_alerts(spark: SparkSession, trades_raw: DataFrame, feed_path: str, sin
                  checkpoint: str, now=None, available_now: bool = False) -> StreamingQuery:
     """Start the detector: stats feed files plus raw trades, alerts appended
     once each to Parquet files under ``sink_path``."""
-    stats = files.stream_stats_feed(spark, feed_files(feed_path), files_per_trigger=1)
+    stats = files.stream_stats_feed(spark, feed_files(feed_path))
     alerts = alert_stream(trades_raw, stats, now)
     writer = alerts.writeStream.queryName("high_risk_accounts").outputMode("append").format("parquet").option(
         "checkpointLocation", checkpoint

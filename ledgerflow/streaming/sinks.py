@@ -36,8 +36,7 @@ def write_message_batch(messages: DataFrame, path: str, batch_id: int) -> None:
 
 def write_value_batch(messages: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch of message values, one flat JSON text per line."""
-    # One file per micro-batch keeps the feed replayable one batch per trigger.
-    messages.select("value").coalesce(1).write.mode("overwrite").text(_batch_path(path, batch_id))
+    messages.select("value").write.mode("overwrite").text(_batch_path(path, batch_id))
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:

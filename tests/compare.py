@@ -1,4 +1,4 @@
-"""Row-set comparison of a Spark result with DuckDB reference SQL."""
+"""Row-set comparison of a Spark result with DuckDB SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -54,9 +54,9 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str) -> int:
     exp_cols, expected = duck_rows(tables_dir, sql)
     assert got_cols == exp_cols, f"columns differ: {got_cols} vs {exp_cols}"
     got = [tuple(r) for r in spark_df.collect()]
-    assert len(got) == len(expected), f"row counts differ: spark {len(got)} vs reference {len(expected)}"
+    assert len(got) == len(expected), f"row counts differ: spark {len(got)} vs duckdb {len(expected)}"
     got.sort(key=_sort_key)
     expected.sort(key=_sort_key)
     for g, e in zip(got, expected):
-        assert all(_close(a, b) for a, b in zip(g, e)), f"row differs:\n spark     {g}\n reference {e}"
+        assert all(_close(a, b) for a, b in zip(g, e)), f"row differs:\n spark     {g}\n duckdb    {e}"
     return len(got)

@@ -1,4 +1,4 @@
-"""Every batch job agrees row for row with its DuckDB reference SQL, on the
+"""Every batch job agrees row for row with its DuckDB SQL, on the
 regular tables and on the small copy with nulls, repeats and broken records."""
 
 from __future__ import annotations
@@ -88,12 +88,12 @@ CASES.update(
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_on_odd_rows(spark, odd_dir, name):
+def test_matches_duckdb_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_at_sf001(spark, sf001, name):
+def test_matches_duckdb_at_sf001(spark, sf001, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, sf001), sf001, sql)
