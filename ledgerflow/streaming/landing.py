@@ -117,3 +117,48 @@ def start_dedup_trades(raw: DataFrame, collection: Collection, path: str, checkp
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start(path)
+
+
+def start_late_side_output(raw: DataFrame, collection: Collection, late_path: str, marks_path: str,
+                           checkpoint: str, lateness_seconds: int = 300,
+                           available_now: bool = False) -> StreamingQuery:
+    """Write records that arrive behind the event-time watermark to a side
+    table instead of dropping them silently.
+
+    The watermark of a micro-batch is the largest event time of all earlier
+    micro-batches minus the allowed lateness, as Structured Streaming
+    advances it.  Each micro-batch records its own largest event time under
+    ``marks_path`` (one row per batch, overwritten on replay), so a replayed
+    micro-batch sees the same watermark.
+    """
+    decoded = decode_feed(raw, collection, [next(iter(collection.fields))])
+    timed = decoded.where(F.col("event_time").isNotNull()).select(
+        "kafka_partition", "kafka_offset", "broker_ts", "event_time"
+    )
+    spark = raw.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            previous = None
+            if batch_id > 0:
+                marks = spark.read.parquet(marks_path).where(F.col(sinks.BATCH_COLUMN) < batch_id)
+                previous = marks.agg(F.max("max_event_time")).first()[0]
+            if previous is not None:
+                watermark = F.lit(previous).cast("timestamp") - F.expr(f"INTERVAL {lateness_seconds} SECONDS")
+                late = batch.where(F.col("event_time") < watermark).select(
+                    "*",
+                    watermark.alias("watermark"),
+                    (F.unix_seconds(watermark) - F.unix_seconds("event_time")).cast("bigint").alias("lateness_s"),
+                )
+                sinks.write_batch(late, late_path, batch_id)
+            sinks.write_batch(batch.agg(F.max("event_time").alias("max_event_time")), marks_path, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = timed.writeStream.queryName(f"late_{collection.table}").option(
+        "checkpointLocation", checkpoint
+    ).foreachBatch(write)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

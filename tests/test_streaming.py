@@ -185,3 +185,24 @@ def test_streaming_dedup_keeps_one_row_per_event_token(spark, odd_dir, tmp_path)
     got = spark.read.parquet(out)
     assert got.count() == got.select("event_token").distinct().count()
     assert got.count() == document_jobs.dedup_redelivered_trades(spark, odd_dir).count()
+
+
+def test_late_records_go_to_a_side_table(spark, tmp_path):
+    from ledgerflow.streaming import landing as stream_landing
+
+    def at(minutes):
+        return T0 + dt.timedelta(minutes=minutes)
+
+    src = str(tmp_path / "src")
+    _write_files(spark, src, [
+        [trade("a", 1.0, at=at(0))],
+        [trade("a", 1.0, at=at(20))],
+        [trade("a", 1.0, at=at(14)), trade("a", 1.0, at=at(16))],
+    ])
+    raw = parquet_feed_stream(spark, os.path.join(src, "*", "*.parquet"), max_files_per_trigger=1)
+    late = str(tmp_path / "late")
+    stream_landing.start_late_side_output(
+        raw, TRADES, late, str(tmp_path / "marks"), str(tmp_path / "ckpt"), available_now=True
+    ).awaitTermination()
+    rows = spark.read.parquet(late).collect()
+    assert [(r["event_time"], r["lateness_s"]) for r in rows] == [(dt.datetime(2024, 1, 1, 0, 14), 60)]
