@@ -33,14 +33,15 @@ def first_per_key(df: DataFrame, key: list[str], payload: list[str], order: list
 def next_time(df: DataFrame, key: str, order: list[str], bucket_seconds: int = 3600) -> DataFrame:
     """Add ``next_time``: the ``order[0]`` time of the key's following row.
 
-    Rows are ordered per key inside (key, time bucket) groups; the first
-    time of each bucket is looked up on a per-(key, bucket) table, so one
-    key with very many rows is spread over its buckets instead of one task.
-    ``order[0]`` must be a non-NULL timestamp column.
+    Rows are shuffled once into (key, time bucket) groups and ordered inside
+    them; the first time of each bucket comes from the same shuffled rows,
+    so one key with very many rows is spread over its buckets instead of one
+    task, and the input is read once.  ``order[0]`` must be a non-NULL
+    timestamp column.
     """
     ts = order[0]
     s = F.unix_seconds(F.col(ts))
-    b = df.withColumn("_bucket", F.floor(s / F.lit(bucket_seconds)))
+    b = df.withColumn("_bucket", F.floor(s / F.lit(bucket_seconds))).repartition(key, "_bucket")
     within = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c) for c in order])
     b = b.withColumn("_next_in", F.lead(F.col(ts)).over(within))
     firsts = b.groupBy(key, "_bucket").agg(F.min(ts).alias("_first"))

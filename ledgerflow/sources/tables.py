@@ -32,8 +32,13 @@ def read_feed(spark: SparkSession, tables_dir: str, collection: Collection,
     ``min_partitions`` defaults to the default parallelism.
     """
     df = read_table(spark, tables_dir, collection.table)
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError, RuntimeError):
+        # Sessions without the RDD API (Spark Connect) read the feed as is.
+        return df
+    if splits < target:
         key = [c for c in ("topic", "kafka_partition", "kafka_offset") if c in df.columns]
         df = df.repartition(target, *key) if key else df.repartition(target)
     return df
