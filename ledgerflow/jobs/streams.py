@@ -98,13 +98,19 @@ def high_risk_accounts_streaming(spark: SparkSession, tables_dir: str, now=None,
 
 
 def trending_symbols_streaming_watermarked(spark: SparkSession, tables_dir: str,
-                                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Top 3 symbols per 5-minute window, kept by a watermarked stream."""
+                                           slice_seconds: int = 7200) -> DataFrame:
+    """Top 3 symbols per 5-minute window, kept by a watermarked stream.
+
+    The trade feed is replayed in arrival order, one arrival-time slice per
+    micro-batch, so the 5-minute watermark advances as it would live and
+    trades arriving behind it are dropped.
+    """
     use_utc(spark)
     folder = run_folder(spark, "trending-watermarked")
+    stage_time_slices(read_feed(spark, tables_dir, TRADES), os.path.join(folder, "replay"), slice_seconds)
     sink = os.path.join(folder, "counts")
     query = stream_alerts.start_watermarked_trending(
-        archived_feed_stream(spark, tables_dir, TRADES, max_files_per_trigger),
+        parquet_feed_stream(spark, sliced_feed_glob(os.path.join(folder, "replay")), max_files_per_trigger=1),
         sink,
         os.path.join(folder, "checkpoint"),
         available_now=True,
