@@ -71,10 +71,12 @@ def alert_stream(trades_raw: DataFrame, stats: DataFrame, now=None, threshold: f
 
 
 def start_alerts(spark: SparkSession, trades_raw: DataFrame, feed_path: str, sink_path: str,
-                 checkpoint: str, now=None, available_now: bool = False) -> StreamingQuery:
+                 checkpoint: str, now=None, available_now: bool = False,
+                 feed_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the detector: stats feed files plus raw trades, alerts appended
-    once each to Parquet files under ``sink_path``."""
-    stats = files.stream_stats_feed(spark, feed_files(feed_path))
+    once each to Parquet files under ``sink_path``.  ``feed_files_per_trigger``
+    bounds how many feed files one micro-batch takes."""
+    stats = files.stream_stats_feed(spark, feed_files(feed_path), feed_files_per_trigger)
     alerts = alert_stream(trades_raw, stats, now)
     writer = alerts.writeStream.queryName("high_risk_accounts").outputMode("append").format("parquet").option(
         "checkpointLocation", checkpoint

@@ -125,7 +125,8 @@ def test_alert_stream_keeps_first_qualifying_baseline(spark, tmp_path):
     raw = parquet_feed_stream(spark, os.path.join(src, "*", "*.parquet"))
     sink = str(tmp_path / "alerts")
     now = dt.datetime(2024, 1, 1, 0, 12, tzinfo=dt.timezone.utc)
-    q = stream_alerts.start_alerts(spark, raw, str(feed_dir), sink, str(tmp_path / "ckpt"), now=now, available_now=True)
+    q = stream_alerts.start_alerts(spark, raw, str(feed_dir), sink, str(tmp_path / "ckpt"), now=now,
+                                   available_now=True, feed_files_per_trigger=1)
     q.awaitTermination()
     out = spark.read.parquet(sink).collect()
     assert [(r["account_id"], r["total"], r["z_score"]) for r in out] == [("a", 20.0, 10.0)]
