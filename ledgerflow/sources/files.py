@@ -30,7 +30,7 @@ def write_json_lines(messages: DataFrame, path: str, files: int | None = None) -
     lines = messages.select("value").where(F.col("value").isNotNull())
     if files:
         lines = lines.repartition(files, "value")
-    lines.write.mode("overwrite").text(path)
+    lines.write.text(path)
 
 
 def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -46,7 +46,7 @@ def stream_json_lines(spark: SparkSession, path: str, files_per_trigger: int = 1
 
 def write_stats_feed(stats: DataFrame, path: str) -> None:
     """Write statistics rows as flat JSON lines (ISO-8601 timestamps)."""
-    stats.write.mode("overwrite").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
+    stats.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
 
 
 def read_stats_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -87,7 +87,7 @@ def write_json_documents(df: DataFrame, path: str) -> None:
             yield pd.DataFrame({"value": ["]"]})
 
     rendered = df.mapInPandas(render, VALUE_SCHEMA)
-    rendered.write.mode("overwrite").text(path)
+    rendered.write.text(path)
 
 
 def read_json_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -128,7 +128,7 @@ def start_late_side_output(raw: DataFrame, collection: Collection, late_path: st
     The watermark of a micro-batch is the largest event time of all earlier
     micro-batches minus the allowed lateness, as Structured Streaming
     advances it.  Each micro-batch records its own largest event time under
-    ``marks_path`` (one row per batch, overwritten on replay), so a replayed
+    ``marks_path`` (one row per batch, kept once committed), so a replayed
     micro-batch sees the same watermark.
     """
     decoded = decode_feed(raw, collection, [next(iter(collection.fields))])

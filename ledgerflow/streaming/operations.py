@@ -116,7 +116,7 @@ def start(
 
     Complete mode writes a snapshot per micro-batch, update mode a
     changelog keyed by ``op.key``, append mode the new rows; each
-    micro-batch goes to its own folder, overwritten on replay.  An
+    micro-batch goes to its own folder, written once per batch id.  An
     operation that ``publishes`` also writes its changed rows as keyed flat
     JSON messages under ``feed_path``.
     """

@@ -1,8 +1,11 @@
 """Idempotent micro-batch sinks for ``foreachBatch``.
 
-Each micro-batch writes into its own ``batch_id=<n>`` folder with
-overwrite, so a micro-batch replayed after a failure replaces its own
-output instead of adding to it.  Readers resolve the current table:
+Each micro-batch writes into its own ``batch_id=<n>`` folder.  A
+micro-batch replayed after a failure reads the same input (the offsets of
+a batch are logged before it runs), so a folder that was already committed
+(it has ``_SUCCESS``) is kept as the batch's output and not written again;
+only an uncommitted attempt of the same batch, which this sink itself left
+behind, is replaced.  Readers resolve the current table:
 
 * a *snapshot* table (complete mode) is the newest batch folder;
 * a *changelog* table (update mode) keeps, per key, the row of the newest
@@ -24,19 +27,38 @@ def _batch_path(path: str, batch_id: int) -> str:
     return os.path.join(path, f"{BATCH_COLUMN}={batch_id}")
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "_SUCCESS"))
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def _writer(df: DataFrame, path: str, batch_id: int):
+    folder = _batch_path(path, batch_id)
+    if _committed(df.sparkSession, folder):
+        return None, folder
+    return df.write.mode("overwrite"), folder
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows as Parquet into its own batch folder."""
-    df.write.mode("overwrite").parquet(_batch_path(path, batch_id))
+    writer, folder = _writer(df, path, batch_id)
+    if writer is not None:
+        writer.parquet(folder)
 
 
 def write_message_batch(messages: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch of ``key``/``value`` messages as JSON lines."""
-    messages.select("key", "value").write.mode("overwrite").json(_batch_path(path, batch_id))
+    writer, folder = _writer(messages.select("key", "value"), path, batch_id)
+    if writer is not None:
+        writer.json(folder)
 
 
 def write_value_batch(messages: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch of message values, one flat JSON text per line."""
-    messages.select("value").write.mode("overwrite").text(_batch_path(path, batch_id))
+    writer, folder = _writer(messages.select("value"), path, batch_id)
+    if writer is not None:
+        writer.text(folder)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:

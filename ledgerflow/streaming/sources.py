@@ -38,6 +38,8 @@ def stage_time_slices(raw: DataFrame, folder: str, slice_seconds: int = 3600,
                       files_per_slice: int = 1, time_column: str = "broker_ts") -> list[str]:
     """Copy an archived feed into arrival-time slices for an ordered replay.
 
+    ``folder`` must be new; nothing in it is replaced.
+
     The file source takes files oldest first, so slices are written one
     after another, each into its own folder with ``files_per_slice`` files;
     a stream reading them with ``maxFilesPerTrigger=files_per_slice`` then
@@ -49,14 +51,14 @@ def stage_time_slices(raw: DataFrame, folder: str, slice_seconds: int = 3600,
 
     sliced = raw.withColumn("_slice", F.floor(F.unix_seconds(time_column) / F.lit(slice_seconds)))
     staged = os.path.join(folder, "_staged")
-    sliced.write.mode("overwrite").partitionBy("_slice").parquet(staged)
+    sliced.write.partitionBy("_slice").parquet(staged)
     spark = raw.sparkSession
     numbers = sorted(r[0] for r in spark.read.parquet(staged).select("_slice").distinct().collect())
     out = []
     for n in numbers:
         part = spark.read.parquet(os.path.join(staged, f"_slice={n}"))
         target = os.path.join(folder, "slices", f"{n:012d}")
-        part.repartition(files_per_slice).write.mode("overwrite").parquet(target)
+        part.repartition(files_per_slice).write.parquet(target)
         out.append(target)
     return out
 
