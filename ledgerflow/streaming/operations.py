@@ -154,7 +154,7 @@ def read_result(spark, op: Operation | str, sink_path: str) -> DataFrame:
 
 
 def start_console(op: Operation | str, raw: DataFrame, checkpoint: str, clock: Clock = wall_clock,
-                  rows: int = 20) -> StreamingQuery:
+                  rows: int = 20, available_now: bool = False) -> StreamingQuery:
     """Print an operation's result each trigger (its finish step applied),
     for watching a feed by hand."""
     if isinstance(op, str):
@@ -169,7 +169,7 @@ def start_console(op: Operation | str, raw: DataFrame, checkpoint: str, clock: C
     writer = result.writeStream.queryName(f"{op.name}_console").outputMode(op.mode).option(
         "checkpointLocation", checkpoint
     ).foreachBatch(show)
-    return _trigger(writer, op.trigger_seconds, False).start()
+    return _trigger(writer, op.trigger_seconds, available_now).start()
 
 
 def start_kafka_publish(op: Operation | str, raw: DataFrame, key: str, kafka_options: dict[str, str],

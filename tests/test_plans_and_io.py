@@ -84,3 +84,24 @@ def test_json_lines_round_trip_keeps_every_message(spark, odd_dir, tmp_path):
     want = raw.where("value IS NOT NULL").select("value")
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
     assert len([f for f in os.listdir(path) if f.startswith("part-")]) >= 2
+
+
+def test_console_sink_prints_each_trigger(spark, odd_dir, tmp_path, capfd):
+    from ledgerflow.streaming.sources import archived_feed_stream
+
+    raw = archived_feed_stream(spark, odd_dir, CUSTOMERS)
+    q = operations.start_console("customers_count", raw, str(tmp_path / "ckpt"), available_now=True)
+    q.awaitTermination()
+    assert "COUNT" in capfd.readouterr().out
+
+
+def test_published_alerts_parse_back_to_the_alert_rows(spark, sf001):
+    from pyspark.sql import functions as F
+    from ledgerflow.jobs import feeds_io
+
+    msgs = feeds_io.publish_high_risk_alerts(spark, sf001)
+    schema = "account_id string, total double, z_score double, transaction_time string"
+    back = msgs.select("key", F.from_json("value", schema).alias("a")).select("key", "a.*")
+    assert back.where("key <> account_id").count() == 0
+    alerts = feeds.high_risk_accounts(spark, sf001)
+    assert back.drop("key").exceptAll(alerts).count() == 0 and alerts.exceptAll(back.drop("key")).count() == 0
