@@ -43,11 +43,21 @@ def publish_high_risk_alerts(spark: SparkSession, tables_dir: str, now=None) ->
 
 
 def stats_feed_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the statistics feed as JSON lines, read it back typed."""
+    """Write the statistics feed as JSON lines, read it back typed through a
+    file stream (as the alert stream reads it) and return what arrived."""
     feed = publish_transaction_stats_feed(spark, tables_dir)
-    path = run_folder(spark, "stats-feed")
+    folder = run_folder(spark, "stats-feed")
+    path, sink, ckpt = (os.path.join(folder, p) for p in ("feed", "rows", "checkpoint"))
     files.write_json_lines(feed, path)
-    return files.read_stats_feed(spark, path)
+    query = (
+        files.stream_stats_feed(spark, path)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", ckpt)
+        .trigger(availableNow=True)
+        .start(sink)
+    )
+    query.awaitTermination()
+    return spark.read.parquet(sink)
 
 
 def replay_feed_from_json_lines(spark: SparkSession, tables_dir: str, files_count: int = 8) -> DataFrame:
