@@ -7,10 +7,15 @@ a batch are logged before it runs), so a folder that was already committed
 only an uncommitted attempt of the same batch, which this sink itself left
 behind, is replaced.  Readers resolve the current table:
 
-* a *snapshot* table (complete mode) is the newest batch folder;
+* a *snapshot* table (complete mode) is the newest committed batch
+  folder, found by listing folder names, so old snapshots are never read;
 * a *changelog* table (update mode) keeps, per key, the row of the newest
-  batch that changed it, which is an upsert by key;
+  batch that changed it, which is an upsert by key; :func:`compact_changelog`
+  folds the batches up to one id into a base folder, after which readers
+  start from the newest base and only read the batches after it;
 * a *message feed* is the union of all batch folders as JSON lines.
+
+Only committed folders are ever read.
 """
 
 from __future__ import annotations
@@ -61,16 +66,69 @@ def write_value_batch(messages: DataFrame, path: str, batch_id: int) -> None:
         writer.text(folder)
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete-mode snapshot of a snapshot table."""
-    all_batches = spark.read.parquet(path)
-    newest = all_batches.agg(F.max(BATCH_COLUMN).alias("_b"))
-    return all_batches.join(F.broadcast(newest), F.col(BATCH_COLUMN) == F.col("_b")).drop("_b", BATCH_COLUMN)
+BASE_FOLDER = "_base"
 
 
-def read_changelog(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """The current rows of a changelog table: per key, the newest version."""
-    log = spark.read.parquet(path)
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_ids(spark: SparkSession, path: str, prefix: str = f"{BATCH_COLUMN}=") -> list[int]:
+    """Ids of the committed ``<prefix><id>`` folders under ``path``, sorted.
+    Only folder names are listed; no data is read."""
+    root, fs = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            if _committed(spark, os.path.join(path, name)):
+                ids.append(int(name[len(prefix):]))
+    return sorted(ids)
+
+
+def _read_batches(spark: SparkSession, path: str, ids: list[int]) -> DataFrame:
+    folders = [_batch_path(path, i) for i in ids]
+    return spark.read.option("basePath", path).parquet(*folders)
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest committed complete-mode snapshot of a snapshot table."""
+    ids = committed_ids(spark, path)
+    if not ids:
+        raise FileNotFoundError(f"no committed snapshot under {path}")
+    return spark.read.parquet(_batch_path(path, ids[-1]))
+
+
+def _newest_base(spark: SparkSession, path: str) -> int | None:
+    bases = committed_ids(spark, os.path.join(path, BASE_FOLDER), prefix="upto=")
+    return bases[-1] if bases else None
+
+
+def _changelog_rows(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
+    base = _newest_base(spark, path)
+    if upto is not None and base is not None and base > upto:
+        base = None
+    ids = [i for i in committed_ids(spark, path) if (base is None or i > base) and (upto is None or i <= upto)]
+    parts = []
+    if base is not None:
+        parts.append(
+            spark.read.parquet(os.path.join(path, BASE_FOLDER, f"upto={base}")).withColumn(BATCH_COLUMN, F.lit(base))
+        )
+    if ids:
+        parts.append(_read_batches(spark, path, ids))
+    if not parts:
+        raise FileNotFoundError(f"no committed changelog batch under {path}")
+    rows = parts[0]
+    for extra in parts[1:]:
+        rows = rows.unionByName(extra)
+    return rows
+
+
+def _newest_per_key(log: DataFrame, key: list[str]) -> DataFrame:
     payload = [c for c in log.columns if c not in key and c != BATCH_COLUMN]
     latest = log.groupBy(*key).agg(
         F.max_by(F.struct(*[F.col(c) for c in payload]), F.col(BATCH_COLUMN)).alias("_row")
@@ -78,6 +136,32 @@ def read_changelog(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
     return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in payload])
 
 
+def read_changelog(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
+    """The current rows of a changelog table: per key, the newest version."""
+    return _newest_per_key(_changelog_rows(spark, path), key)
+
+
+def compact_changelog(spark: SparkSession, path: str, key: list[str], upto: int | None = None) -> int:
+    """Fold the committed batches up to ``upto`` (default: the newest) into
+    a base folder ``_base/upto=<id>`` holding one row per key.
+
+    Nothing is removed; readers simply stop reading the folded batches.  A
+    base that was already committed is kept.  Returns the id folded up to.
+    """
+    ids = committed_ids(spark, path)
+    if upto is None:
+        if not ids:
+            raise FileNotFoundError(f"no committed changelog batch under {path}")
+        upto = ids[-1]
+    target = os.path.join(path, BASE_FOLDER, f"upto={upto}")
+    if not _committed(spark, target):
+        _newest_per_key(_changelog_rows(spark, path, upto), key).write.mode("overwrite").parquet(target)
+    return upto
+
+
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of an append-only batch-folder table."""
-    return spark.read.parquet(path).drop(BATCH_COLUMN)
+    """All rows of the committed batches of an append-only table."""
+    ids = committed_ids(spark, path)
+    if not ids:
+        raise FileNotFoundError(f"no committed batch under {path}")
+    return _read_batches(spark, path, ids).drop(BATCH_COLUMN)

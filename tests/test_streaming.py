@@ -207,3 +207,20 @@ def test_late_records_go_to_a_side_table(spark, tmp_path):
     ).awaitTermination()
     rows = spark.read.parquet(late).collect()
     assert [(r["event_time"], r["lateness_s"]) for r in rows] == [(dt.datetime(2024, 1, 1, 0, 14), 60)]
+
+
+def test_changelog_compaction_keeps_the_current_table(spark, odd_dir, tmp_path):
+    from ledgerflow.streaming import sinks
+
+    op = operations.OPERATIONS["net_wealth"]
+    stage = str(tmp_path / "stage")
+    stage_time_slices(read_feed(spark, odd_dir, TRADES), stage, slice_seconds=6 * 3600)
+    raw = parquet_feed_stream(spark, sliced_feed_glob(stage), max_files_per_trigger=1)
+    sink = str(tmp_path / "sink")
+    operations.start(op, raw, sink, str(tmp_path / "ckpt"), available_now=True).awaitTermination()
+    ids = sinks.committed_ids(spark, sink)
+    assert len(ids) >= 3
+    before = sinks.read_changelog(spark, sink, ["account_id"])
+    assert sinks.compact_changelog(spark, sink, ["account_id"], upto=ids[1]) == ids[1]
+    same_rows(sinks.read_changelog(spark, sink, ["account_id"]), before)
+    same_rows(before, feeds.net_wealth(spark, odd_dir))
