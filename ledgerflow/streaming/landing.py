@@ -162,3 +162,39 @@ def start_late_side_output(raw: DataFrame, collection: Collection, late_path: st
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+_HISTORY_FIELDS = {
+    "accounts": ["account_id", "limit", "products"],
+    "customers": ["username", "name", "email", "birthdate", "accounts"],
+}
+_HISTORY_VIEW = {
+    "accounts": documents.account_history,
+    "customers": documents.customer_history,
+}
+
+
+def start_version_log(raw: DataFrame, collection: Collection, versions_path: str, checkpoint: str,
+                      available_now: bool = False) -> StreamingQuery:
+    """Append every mergeable change event (with its token) of a stream to a
+    version log; :func:`read_history` turns the log into validity
+    intervals, closing each version at the next event of its document."""
+    fields = _HISTORY_FIELDS[collection.name]
+    decoded = decode_feed(raw, collection, fields)
+    keep = ["doc_id", "event_token", "operation_type", *EVENT_ORDER, *fields]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(documents.mergeable(batch).select(*keep), versions_path, batch_id)
+
+    writer = decoded.writeStream.queryName(f"versions_{collection.table}").option(
+        "checkpointLocation", checkpoint
+    ).foreachBatch(write)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_history(spark: SparkSession, collection: Collection, versions_path: str) -> DataFrame:
+    """Version history with validity intervals from a version log."""
+    log = sinks.read_appended(spark, versions_path).withColumn("is_object", F.lit(True))
+    return _HISTORY_VIEW[collection.name](log)

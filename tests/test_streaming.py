@@ -224,3 +224,36 @@ def test_changelog_compaction_keeps_the_current_table(spark, odd_dir, tmp_path):
     assert sinks.compact_changelog(spark, sink, ["account_id"], upto=ids[1]) == ids[1]
     same_rows(sinks.read_changelog(spark, sink, ["account_id"]), before)
     same_rows(before, feeds.net_wealth(spark, odd_dir))
+
+
+def test_streaming_version_log_gives_the_batch_history(spark, odd_dir, tmp_path):
+    from ledgerflow.streaming import landing as stream_landing
+
+    stage = str(tmp_path / "stage")
+    stage_time_slices(read_feed(spark, odd_dir, CUSTOMERS), stage, slice_seconds=6 * 3600)
+    raw = parquet_feed_stream(spark, sliced_feed_glob(stage), max_files_per_trigger=1)
+    log = str(tmp_path / "versions")
+    stream_landing.start_version_log(raw, CUSTOMERS, log, str(tmp_path / "ckpt"), available_now=True).awaitTermination()
+    same_rows(stream_landing.read_history(spark, CUSTOMERS, log), document_jobs.customer_history(spark, odd_dir))
+
+
+def test_json_lines_replay_survives_a_restart(spark, odd_dir, tmp_path):
+    from ledgerflow.sources import files
+
+    raw = read_feed(spark, odd_dir, TRADES)
+    src = tmp_path / "src"
+    first, second = str(src / "a"), str(src / "b")
+    files.write_json_lines(raw.where("kafka_partition < 3"), first, files=2)
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+
+    def run():
+        stream = files.stream_json_lines(spark, str(src / "*" / "part-*"))
+        stream.writeStream.format("parquet").option("checkpointLocation", ckpt).trigger(
+            availableNow=True).start(sink).awaitTermination()
+
+    run()
+    files.write_json_lines(raw.where("kafka_partition >= 3"), second, files=2)
+    run()
+    got = spark.read.parquet(sink)
+    want = raw.where("value IS NOT NULL").select("value")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
