@@ -178,6 +178,12 @@ def symbol_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return symbols.symbol_price_bars(records(spark, tables_dir, TRADES, fields))
 
 
+def symbol_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily open, high, low, close, volume and ticks per symbol."""
+    fields = ["account_id", "symbol", "price", "amount"]
+    return symbols.symbol_daily_bars(records(spark, tables_dir, TRADES, fields))
+
+
 def latest_price_per_symbol(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
     """Last known price of each symbol as of ``now``."""
     now = resolve_now(spark, tables_dir, TRADES, now)

@@ -130,6 +130,23 @@ def symbol_price_bars(records: DataFrame, window_seconds: int = WINDOW_SECONDS)
     )
 
 
+def symbol_daily_bars(records: DataFrame) -> DataFrame:
+    """Daily open, high, low and close price, traded quantity and tick count
+    per symbol and UTC day, over the same ticks as the 5-minute bars.
+    Columns: symbol, day, open, high, low, close, volume, ticks."""
+    ticks = _timed_named(records).where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
+    order = F.struct(*[F.col(c) for c in TICK_ORDER])
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / F.lit(86_400)).cast("int"))
+    return ticks.groupBy("symbol", day.alias("day")).agg(
+        F.min_by("price", order).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"),
+        F.coalesce(F.sum(F.col("amount").cast("bigint")), F.lit(0)).alias("volume"),
+        F.count(F.lit(1)).alias("ticks"),
+    )
+
+
 def latest_price_per_symbol(trades: DataFrame, now) -> DataFrame:
     """Last known price of each symbol as of ``now``.  Columns: symbol, price,
     price_time."""
@@ -291,3 +308,12 @@ FROM (
     count(*) AS trades
   FROM {_NAMED_TIMED_RECORDS} WHERE symbol IS NOT NULL
   GROUP BY symbol, date_trunc('hour', event_time))"""
+
+SYMBOL_DAILY_BARS_SQL = f"""
+SELECT symbol, CAST(event_time AS DATE) AS day,
+  arg_min(price, (event_time, broker_ts, kafka_partition, kafka_offset)) AS open,
+  max(price) AS high, min(price) AS low,
+  arg_max(price, (event_time, broker_ts, kafka_partition, kafka_offset)) AS close,
+  coalesce(sum(amount), 0)::BIGINT AS volume, count(*) AS ticks
+FROM {_NAMED_TIMED_RECORDS} WHERE symbol IS NOT NULL AND price IS NOT NULL
+GROUP BY symbol, CAST(event_time AS DATE)"""

@@ -43,6 +43,7 @@ CASES = {
     "symbol_vwap_per_window": (feeds.symbol_vwap_per_window, symbols.SYMBOL_VWAP_PER_WINDOW_SQL),
     "symbol_price_bars": (feeds.symbol_price_bars, symbols.SYMBOL_PRICE_BARS_SQL),
     "latest_price_per_symbol": (feeds.latest_price_per_symbol, symbols.LATEST_PRICE_PER_SYMBOL_SQL),
+    "symbol_daily_bars": (feeds.symbol_daily_bars, symbols.SYMBOL_DAILY_BARS_SQL),
     "symbol_activity": (feeds.symbol_activity, symbols.SYMBOL_ACTIVITY_SQL),
     "hourly_symbol_flow": (feeds.hourly_symbol_flow, symbols.HOURLY_SYMBOL_FLOW_SQL),
 }
