@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.jobs.common import events, records
 from ledgerflow.plans import documents, landing
 from ledgerflow.plans.quality import union_all
-from ledgerflow.schemas import ACCOUNTS, COLLECTIONS, CUSTOMERS, TRADES
+from ledgerflow.schemas import ACCOUNTS, COLLECTIONS, CUSTOMERS, TRADES, lightest_fields
 from ledgerflow.session import use_utc
 from ledgerflow.sources.decode import decode_feed
 from ledgerflow.sources.tables import read_feed
@@ -75,7 +75,7 @@ def deleted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def live_document_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic: documents seen, live and deleted."""
     parts = [
-        documents.live_document_counts(events(spark, tables_dir, c, [next(iter(c.fields))]))
+        documents.live_document_counts(events(spark, tables_dir, c, lightest_fields(c)))
         for c in COLLECTIONS.values()
     ]
     return union_all(parts)
@@ -106,7 +106,7 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     parts = []
     for c in COLLECTIONS.values():
-        decoded = decode_feed(read_feed(spark, tables_dir, c), c, [next(iter(c.fields))], keep_value=True)
+        decoded = decode_feed(read_feed(spark, tables_dir, c), c, lightest_fields(c), keep_value=True)
         bad = decoded.where("NOT is_object").dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
         parts.append(landing.quarantine(bad))
     return union_all(parts)

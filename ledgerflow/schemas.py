@@ -106,6 +106,12 @@ def collection_for_topic(topic: str) -> Collection:
     return COLLECTIONS[parts[2]]
 
 
+def lightest_fields(collection: Collection) -> list[str]:
+    """The one document field decoded by jobs that need only the envelope
+    (operation, keys, event time): the collection's first declared field."""
+    return [next(iter(collection.fields))]
+
+
 def document_schema(collection: Collection, fields: list[str] | None = None) -> StructType:
     """Document struct for a collection, optionally pruned to some fields."""
     names = list(collection.fields) if fields is None else list(fields)

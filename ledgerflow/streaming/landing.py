@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators.state import EVENT_ORDER
 from ledgerflow.plans import documents, landing
-from ledgerflow.schemas import Collection
+from ledgerflow.schemas import Collection, lightest_fields
 from ledgerflow.sources.decode import decode_feed
 from ledgerflow.streaming import sinks
 
@@ -105,7 +105,7 @@ def start_dedup_trades(raw: DataFrame, collection: Collection, path: str, checkp
                        redelivery_delay: str = "1 day", available_now: bool = False) -> StreamingQuery:
     """Drop redelivered events (same event token) within a watermark on
     broker time and append the first delivery of each event."""
-    decoded = decode_feed(raw, collection, [next(iter(collection.fields))])
+    decoded = decode_feed(raw, collection, lightest_fields(collection))
     events = decoded.where(F.col("is_object") & F.col("event_token").isNotNull())
     firsts = events.withWatermark("broker_ts", redelivery_delay).dropDuplicatesWithinWatermark(["event_token"])
     writer = (
@@ -131,7 +131,7 @@ def start_late_side_output(raw: DataFrame, collection: Collection, late_path: st
     ``marks_path`` (one row per batch, kept once committed), so a replayed
     micro-batch sees the same watermark.
     """
-    decoded = decode_feed(raw, collection, [next(iter(collection.fields))])
+    decoded = decode_feed(raw, collection, lightest_fields(collection))
     timed = decoded.where(F.col("event_time").isNotNull()).select(
         "kafka_partition", "kafka_offset", "broker_ts", "event_time"
     )
