@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Largest magnitude of epoch milliseconds that still fits a microsecond
-# timestamp; larger numbers are not times.
-_MAX_EPOCH_MILLIS = 9_223_372_036_854_775
+# Epoch milliseconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.999 UTC:
+# numbers outside this range are not treated as times.
+_MIN_EPOCH_MILLIS = -62_135_596_800_000
+_MAX_EPOCH_MILLIS = 253_402_300_799_999
 
 # Lower edges of the customer age bands, in years; the first band holds
 # everything below the second edge, the last everything from its edge up.
@@ -29,6 +30,10 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _in_range(ms: Column) -> Column:
+    return ms.between(F.lit(_MIN_EPOCH_MILLIS), F.lit(_MAX_EPOCH_MILLIS))
+
+
 def is_valid_key(c: Column | str) -> Column:
     """A key is usable when it is neither NULL nor exactly the text 'null'."""
     c = _col(c)
@@ -43,14 +48,14 @@ def event_time_from_millis(text: Column | str) -> Column:
     """
     ms = _col(text).try_cast("bigint")
     floored = ms - F.pmod(ms, F.lit(1000))
-    return F.when(F.abs(ms) <= F.lit(_MAX_EPOCH_MILLIS), F.timestamp_millis(floored))
+    return F.when(_in_range(ms), F.timestamp_millis(floored))
 
 
 def date_from_millis(ms: Column | str) -> Column:
     """UTC calendar date of epoch milliseconds (negative before 1970)."""
     ms = _col(ms)
     days = ((ms - F.pmod(ms, F.lit(86_400_000))) / F.lit(86_400_000)).cast("int")
-    return F.when(F.abs(ms) <= F.lit(_MAX_EPOCH_MILLIS), F.date_from_unix_date(days))
+    return F.when(_in_range(ms), F.date_from_unix_date(days))
 
 
 def doc_id_from_key(document_key_id: Column | str) -> Column:

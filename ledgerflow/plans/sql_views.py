@@ -60,13 +60,15 @@ def _long_array(path: str) -> str:
     )
 
 
-_MAX_MS = 9223372036854775
+# Epoch milliseconds of 0001-01-01 and of the last millisecond of 9999.
+_MIN_MS = -62135596800000
+_MAX_MS = 253402300799999
 
 
 def event_time_sql(ms: str) -> str:
     """Epoch milliseconds cut to whole seconds, as a UTC TIMESTAMP."""
     return (
-        f"(CASE WHEN abs({ms}) <= {_MAX_MS} "
+        f"(CASE WHEN {ms} BETWEEN {_MIN_MS} AND {_MAX_MS} "
         f"THEN epoch_ms({ms} - ((({ms}) % 1000) + 1000) % 1000) END)"
     )
 
@@ -74,7 +76,7 @@ def event_time_sql(ms: str) -> str:
 def date_sql(ms: str) -> str:
     """UTC date of epoch milliseconds."""
     return (
-        f"(CASE WHEN abs({ms}) <= {_MAX_MS} "
+        f"(CASE WHEN {ms} BETWEEN {_MIN_MS} AND {_MAX_MS} "
         f"THEN CAST(epoch_ms({ms} - ((({ms}) % 86400000) + 86400000) % 86400000) AS DATE) END)"
     )
 

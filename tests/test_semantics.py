@@ -63,11 +63,14 @@ def test_moments_skip_null_totals_but_keep_latest_time(spark):
 
 
 def test_event_time_cuts_millis_and_rejects_text(spark):
-    df = spark.createDataFrame([("1704067200999",), ("abc",), (None,), ("1704067200",)], "t string")
+    df = spark.createDataFrame(
+        [("1704067200999",), ("abc",), (None,), ("1704067200",), ("9000000000000000",)], "t string"
+    )
     out = [r[0] for r in df.select(event_time_from_millis("t")).collect()]
     assert out[0] == dt.datetime(2024, 1, 1, 0, 0, 0)
     assert out[1] is None and out[2] is None
     assert out[3] == dt.datetime(1970, 1, 20, 17, 21, 7)
+    assert out[4] is None
 
 
 def test_current_window_is_half_open(spark):
