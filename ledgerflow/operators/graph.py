@@ -1,12 +1,18 @@
 """Connected components of a bipartite node-item graph (customers linked
 through the accounts they list).
 
-Labels are propagated as joins and aggregates: every round gives each item
-the smallest label of its nodes and each node the smallest label of its
-items.  Each round is a distributed join plus aggregation; a round's
-result is checkpointed to the shared checkpoint folder so the lineage stays
-short, and the loop ends when no label changes (one scalar per round
-reaches the driver).
+Each round is two distributed steps:
+
+1. *hook*: every item takes the smallest label of its nodes and every node
+   the smallest label of its items;
+2. *shortcut*: every node takes the label of the node its label names
+   (pointer jumping), so long chains collapse in a logarithmic number of
+   rounds instead of one round per link.
+
+Labels are node ids and only ever decrease, so the loop ends when no label
+changes.  Each round's labels are checkpointed to the shared checkpoint
+folder, which keeps the lineage short; one scalar per round reaches the
+driver.
 """
 
 from __future__ import annotations
@@ -33,10 +39,15 @@ def connected_components(
     for _ in range(max_rounds):
         item_label = edges.join(labels, node).groupBy(item).agg(F.min("group_id").alias("_item_label"))
         proposed = edges.join(item_label, item).groupBy(node).agg(F.min("_item_label").alias("_prop"))
-        updated = labels.join(proposed, node, "left").select(
-            node,
-            F.least("group_id", F.coalesce("_prop", "group_id")).alias("group_id"),
-            (F.coalesce("_prop", "group_id") < F.col("group_id")).alias("_changed"),
+        hooked = labels.join(proposed, node, "left").select(
+            node, F.least("group_id", F.coalesce("_prop", "group_id")).alias("group_id")
+        )
+        parent = hooked.select(F.col(node).alias("_parent"), F.col("group_id").alias("_parent_label"))
+        shortcut = hooked.join(parent, hooked["group_id"] == parent["_parent"], "left").select(
+            node, F.least("group_id", F.coalesce("_parent_label", "group_id")).alias("group_id")
+        )
+        updated = shortcut.join(labels.withColumnRenamed("group_id", "_old"), node).select(
+            node, "group_id", (F.col("group_id") < F.col("_old")).alias("_changed")
         ).checkpoint()
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")

@@ -157,3 +157,17 @@ def test_running_net_flow_matches_plain_sum_per_account(spark):
     last = out.orderBy(F.col("event_time").desc(), F.col("kafka_offset").desc()).first()
     expected = sum(-float(i) if i % 2 else float(i) for i in range(40))
     assert last["running_total"] == pytest.approx(expected)
+
+
+def test_connected_components_collapse_a_long_chain(spark):
+    from ledgerflow.operators.graph import connected_components
+
+    n = 64
+    nodes = spark.createDataFrame([(f"c{i:03d}",) for i in range(n)], "c string")
+    # Customer i lists accounts i and i + 1, so all customers form one chain.
+    edges = spark.createDataFrame([(f"c{i:03d}", a) for i in range(n) for a in (i, i + 1)], "c string, a long")
+    groups = connected_components(nodes, edges, "c", "a", max_rounds=20)
+    assert {r["group_id"] for r in groups.collect()} == {"c000"}
+    lone = spark.createDataFrame([("x",), ("y",)], "c string")
+    none = spark.createDataFrame([], "c string, a long")
+    assert sorted(tuple(r) for r in connected_components(lone, none, "c", "a").collect()) == [("x", "x"), ("y", "y")]
