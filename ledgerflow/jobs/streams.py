@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.jobs.common import resolve_now
 from ledgerflow.jobs.feeds_io import run_folder
 from ledgerflow.schemas import COLLECTIONS, TRADES
+from ledgerflow.sources import files
 from ledgerflow.session import use_utc
 from ledgerflow.streaming import alerts as stream_alerts
 from ledgerflow.streaming import operations
@@ -40,6 +41,46 @@ def run_operation_by_name(spark: SparkSession, tables_dir: str, name: str = "net
     return operations.read_result(spark, op, sink)
 
 
+def stream_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An append-mode operation (price ticks) replayed from the archive."""
+    return run_operation_by_name(spark, tables_dir, "price_at_an_instant")
+
+
+def stream_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An update-mode operation (net cash flow, upserted by account)."""
+    return run_operation_by_name(spark, tables_dir, "net_wealth")
+
+
+def stream_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A complete-mode operation (product occurrences, whole table each trigger)."""
+    return run_operation_by_name(spark, tables_dir, "product_relative_reach")
+
+
+def stream_dedup_first(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
+    """Per account, the first fresh baseline of the published statistics
+    feed, kept by a streaming de-duplication; returns the kept baselines."""
+    use_utc(spark)
+    now = resolve_now(spark, tables_dir, TRADES, now)
+    folder = run_folder(spark, "dedup-first")
+    feed = os.path.join(folder, "stats-feed")
+    operations.start(
+        "transaction_stats",
+        archived_feed_stream(spark, tables_dir, TRADES),
+        os.path.join(folder, "stats"),
+        os.path.join(folder, "stats-checkpoint"),
+        available_now=True,
+        feed_path=feed,
+    ).awaitTermination()
+    kept = stream_alerts.first_fresh_baselines(
+        files.stream_stats_feed(spark, stream_alerts.feed_files(feed)), now
+    )
+    sink = os.path.join(folder, "baselines")
+    kept.writeStream.format("parquet").option("checkpointLocation", os.path.join(folder, "checkpoint")).trigger(
+        availableNow=True
+    ).start(sink).awaitTermination()
+    return spark.read.parquet(sink)
+
+
 def subscribe_feed_topic(spark: SparkSession, tables_dir: str, collection: str = "transactions") -> DataFrame:
     """Read one collection's archived topic as a stream of raw messages from
     its earliest record; returns the delivered records."""

@@ -127,7 +127,7 @@ def decoded_view(table: str, doc: dict[str, str]) -> str:
     {_str('$.documentKey._id')} AS document_key,
     {_str('$.clusterTime')} AS cluster_time,
     {event_time_sql("TRY_CAST(" + _str('$.clusterTime') + " AS BIGINT)")} AS event_time,
-    (j IS NOT NULL AND json_type(j, '$.fullDocument') = 'OBJECT') AS has_document,
+    (j IS NOT NULL AND coalesce(json_type(j, '$.fullDocument') = 'OBJECT', false)) AS has_document,
     {fields}
   FROM (SELECT topic, kafka_partition, kafka_offset, timezone('UTC', broker_ts) AS broker_ts, value,
           CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value::JSON END AS j,

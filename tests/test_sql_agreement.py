@@ -11,6 +11,7 @@ from ledgerflow.jobs import customers as customer_jobs
 from ledgerflow.jobs import documents as document_jobs
 from ledgerflow.jobs import estimates, feeds_io
 from ledgerflow.jobs import quality as quality_jobs
+from ledgerflow.jobs import steps
 from ledgerflow.plans import approx, customers, documents, landing, quality
 from tests.compare import assert_same_rows
 
@@ -84,6 +85,24 @@ CASES.update(
         "approx_heavy_hitter_accounts": (estimates.approx_heavy_hitter_accounts, approx.APPROX_HEAVY_HITTER_ACCOUNTS_SQL),
         "stats_feed_round_trip": (feeds_io.stats_feed_round_trip, alerts.TRANSACTION_STATS_SQL),
         "load_result_document": (feeds_io.load_result_document, cash_flow.NET_WEALTH_SQL),
+        "decode_transactions": (steps.decode_transactions, steps.DECODE_TRANSACTIONS_SQL),
+        "decode_accounts": (steps.decode_accounts, steps.DECODE_ACCOUNTS_SQL),
+        "decode_customers": (steps.decode_customers, steps.DECODE_CUSTOMERS_SQL),
+        "decode_stats_feed": (steps.decode_stats_feed, alerts.TRANSACTION_STATS_SQL),
+        "scan_json_lines": (steps.scan_json_lines, event_counts.REPLAYED_VALUES_SQL),
+        "project_nested": (steps.project_nested, steps.PROJECT_NESTED_SQL),
+        "filter_valid_key": (steps.filter_valid_key, steps.FILTER_VALID_KEY_SQL),
+        "filter_buys": (steps.filter_buys, steps.FILTER_BUYS_SQL),
+        "filter_current_window": (steps.filter_current_window, steps.FILTER_CURRENT_WINDOW_SQL),
+        "explode_products": (steps.explode_products, steps.EXPLODE_PRODUCTS_SQL),
+        "join_after_baseline": (steps.join_after_baseline, steps.JOIN_AFTER_BASELINE_SQL),
+        "event_time_from_millis": (steps.event_time_from_millis, steps.EVENT_TIME_FROM_MILLIS_SQL),
+        "birth_date": (steps.birth_date, steps.BIRTH_DATE_SQL),
+        "signed_total": (steps.signed_total, steps.SIGNED_TOTAL_SQL),
+        "age_years": (steps.age_years, steps.AGE_YEARS_SQL),
+        "age_band": (steps.age_band, steps.AGE_BAND_SQL),
+        "format_alert_time": (steps.format_alert_time, steps.FORMAT_ALERT_TIME_SQL),
+        "sql_over_feed": (steps.sql_over_feed, event_counts.CUSTOMERS_COUNT_SQL),
     }
 )
 
