@@ -105,3 +105,17 @@ def test_published_alerts_parse_back_to_the_alert_rows(spark, sf001):
     assert back.where("key <> account_id").count() == 0
     alerts = feeds.high_risk_accounts(spark, sf001)
     assert back.drop("key").exceptAll(alerts).count() == 0 and alerts.exceptAll(back.drop("key")).count() == 0
+
+
+def test_sinks_keep_committed_batches_and_read_the_newest(spark, tmp_path):
+    from ledgerflow.streaming import sinks
+
+    path = str(tmp_path / "snap")
+    sinks.write_batch(spark.createDataFrame([(1,)], "x int"), path, 0)
+    sinks.write_batch(spark.createDataFrame([(2,)], "x int"), path, 1)
+    # A replay of batch 1 with other rows keeps what batch 1 committed first.
+    sinks.write_batch(spark.createDataFrame([(3,)], "x int"), path, 1)
+    assert sinks.committed_ids(spark, path) == [0, 1]
+    assert [r["x"] for r in sinks.read_snapshot(spark, path).collect()] == [2]
+    assert sorted(r["x"] for r in sinks.read_appended(spark, path).collect()) == [1, 2]
+    assert sinks.committed_ids(spark, str(tmp_path / "missing")) == []
