@@ -32,18 +32,6 @@ from ledgerflow.schemas import (
 # Broker metadata carried through a decode when the input has it.
 RECORD_COLUMNS = ("topic", "kafka_partition", "kafka_offset", "broker_ts")
 
-# Decoded envelope columns, in output order.
-ENVELOPE_COLUMNS = (
-    "is_object",
-    "operation_type",
-    "event_token",
-    "doc_id",
-    "document_key",
-    "cluster_time",
-    "event_time",
-    "has_document",
-)
-
 # Document field ``_id`` is renamed so it cannot be mistaken for the envelope's.
 DOCUMENT_ID = "document_id"
 
