@@ -158,3 +158,20 @@ def trending_symbols_streaming_watermarked(spark: SparkSession, tables_dir: str,
     )
     query.awaitTermination()
     return stream_alerts.read_watermarked_trending(spark, sink)
+
+
+def symbol_vwap_streaming(spark: SparkSession, tables_dir: str, slice_seconds: int = 7200) -> DataFrame:
+    """Volume-weighted average price per symbol and 5-minute window, kept by
+    a watermarked stream over the trade feed replayed in arrival order;
+    trades arriving more than 5 minutes behind the watermark are dropped."""
+    use_utc(spark)
+    folder = run_folder(spark, "vwap-watermarked")
+    stage_time_slices(read_feed(spark, tables_dir, TRADES), os.path.join(folder, "replay"), slice_seconds)
+    sink = os.path.join(folder, "sums")
+    stream_alerts.start_watermarked_vwap(
+        parquet_feed_stream(spark, sliced_feed_glob(os.path.join(folder, "replay")), max_files_per_trigger=1),
+        sink,
+        os.path.join(folder, "checkpoint"),
+        available_now=True,
+    ).awaitTermination()
+    return stream_alerts.read_watermarked_vwap(spark, sink)

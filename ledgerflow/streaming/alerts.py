@@ -126,3 +126,55 @@ def read_watermarked_trending(spark: SparkSession, sink_path: str, k: int = 3) -
     counts = sinks.read_changelog(spark, sink_path, ["window_start", "symbol"])
     ranked = top_k_per_group(counts, ["window_start"], "count", "symbol", k)
     return ranked.select("window_start", "window_end", "symbol", "count", "index")
+
+
+def watermarked_vwap(trades_raw: DataFrame, window_seconds: int = 300,
+                     lateness: dt.timedelta = BUY_LATENESS) -> DataFrame:
+    """Traded quantity, price-times-quantity and ticks per (5-minute window,
+    symbol) on a stream.  One event-time watermark drives both stateful
+    steps: exact repeat records are dropped within it, trades more than
+    ``lateness`` behind it are dropped, and finished windows are evicted."""
+    trades = decode_feed(trades_raw, TRADES, ["account_id", "symbol", "price", "amount"])
+    ticks = (
+        trades.where(
+            is_valid_key("account_id")
+            & F.col("event_time").isNotNull()
+            & F.col("symbol").isNotNull()
+            & F.col("price").isNotNull()
+            & (F.col("amount") > 0)
+        )
+        .withWatermark("event_time", _interval(lateness))
+        .dropDuplicatesWithinWatermark(["topic", "kafka_partition", "kafka_offset"])
+    )
+    w = F.window("event_time", f"{window_seconds} seconds")
+    sums = ticks.groupBy("symbol", w.alias("w")).agg(
+        F.sum(F.col("amount").cast("bigint")).alias("volume"),
+        F.sum(F.col("price") * F.col("amount")).alias("value"),
+        F.count(F.lit(1)).alias("ticks"),
+    )
+    return sums.select("symbol", F.col("w.start").alias("window_start"), "volume", "value", "ticks")
+
+
+def start_watermarked_vwap(trades_raw: DataFrame, sink_path: str, checkpoint: str,
+                           available_now: bool = False) -> StreamingQuery:
+    """Keep per-window VWAP sums in update mode as a changelog keyed by
+    (symbol, window_start); :func:`read_watermarked_vwap` divides them."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(batch, sink_path, batch_id)
+
+    writer = (
+        watermarked_vwap(trades_raw).writeStream.queryName("symbol_vwap_watermarked")
+        .outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="2 seconds")
+    return writer.start()
+
+
+def read_watermarked_vwap(spark: SparkSession, sink_path: str) -> DataFrame:
+    """Volume-weighted average price per (symbol, window) from the changelog.
+    Columns: symbol, window_start, volume, vwap, ticks."""
+    sums = sinks.read_changelog(spark, sink_path, ["symbol", "window_start"])
+    return sums.select("symbol", "window_start", "volume", (F.col("value") / F.col("volume")).alias("vwap"), "ticks")

@@ -257,3 +257,10 @@ def test_json_lines_replay_survives_a_restart(spark, odd_dir, tmp_path):
     got = spark.read.parquet(sink)
     want = raw.where("value IS NOT NULL").select("value")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_watermarked_vwap_in_one_batch_equals_batch_vwap(spark, odd_dir, tmp_path):
+    raw = parquet_feed_stream(spark, os.path.join(odd_dir, "trade_feed*.parquet"))
+    sink = str(tmp_path / "sums")
+    stream_alerts.start_watermarked_vwap(raw, sink, str(tmp_path / "ckpt"), available_now=True).awaitTermination()
+    same_rows(stream_alerts.read_watermarked_vwap(spark, sink), feeds.symbol_vwap_per_window(spark, odd_dir))
