@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, exact_dedup, licenses, line_dedup, mixing, token_counts
+from ledgerflow.llm import bpe, exact_dedup, licenses, line_dedup, mixing, ngram_join, token_counts
 from ledgerflow.llm.tables import read_table
 
 
@@ -59,3 +59,8 @@ def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = licenses.scan_licenses(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_base", "first_word", "last_word",
                         F.array_join("base_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
+def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least three quarters of their five-word runs."""
+    return ngram_join.similar_documents(read_table(spark, tables_dir, "documents"))
