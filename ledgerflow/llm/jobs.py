@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, exact_dedup, licenses, line_dedup, mixing, ngram_join, token_counts
+from ledgerflow.llm import bpe, exact_dedup, licenses, line_dedup, mixing, ngram_join, quality, token_counts
 from ledgerflow.llm.tables import read_table
 
 
@@ -64,3 +64,9 @@ def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word runs."""
     return ngram_join.similar_documents(read_table(spark, tables_dir, "documents"))
+
+
+def classify_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether its language's threshold keeps it."""
+    trusted = quality.trusted_documents(read_table(spark, tables_dir, "labels"))
+    return quality.score_documents(read_table(spark, tables_dir, "documents"), trusted)
