@@ -31,7 +31,7 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 UNEVEN_SPACES = re.compile(r" (?:\s|\Z)")
 
 # Chunks whose ids a worker keeps between batches before it starts afresh, and rows encoded together.
-CACHED_CHUNKS, BATCH_ROWS = 700_000, 2048
+CACHED_CHUNKS, BATCH_ROWS = 500_000, 1024
 
 
 def byte_letters() -> dict[str, int]:
@@ -64,6 +64,7 @@ class Vocabulary:
         self.longest = max(map(len, self.ids))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         by_id = {i: token for token, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
+        self.sizes = {i: len(token) for i, token in by_id.items()}
         self.by_id = pa.array([by_id.get(i, b"") for i in range(max(by_id) + 1)], pa.large_binary())
 
     def edge(self, token: bytes, side: int) -> list[tuple[bytes, int]]:
@@ -100,7 +101,7 @@ class TrieEncoder:
         self.special = (re.compile("(" + "|".join(map(re.escape, sorted(vocabulary.special, key=len, reverse=True))) + ")")
                         if vocabulary.special else None)
         self.chunks: dict[str, bytes] = {}
-        self.follows: dict[tuple[bytes, bytes], bool] = {}
+        self.follows: dict[int, bool] = {}  # by the ids of two neighbours: whether they stay apart
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Token ids (as int32 bytes) of distinct words.
@@ -109,30 +110,31 @@ class TrieEncoder:
         word shares with the one before it is the path still on the stack,
         with the last token of each of its nodes.
         """
-        ids, longest, follows = self.vocabulary.ids, self.vocabulary.longest, self.follows
-        found, path, lasts = {}, b"", [b""]
+        find, longest, follows = self.vocabulary.ids.get, self.vocabulary.longest, self.follows
+        sizes, by_id = self.vocabulary.sizes, self.vocabulary.by_id
+        found, path, lasts = {}, b"", [-1]
         for word, text in sorted([(word.encode(), word) for word in words]):
-            shared = len(path)
+            shared = min(len(path), len(word))
             while word[:shared] != path[:shared]:
                 shared -= 1
             del lasts[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 for start in range(end - longest if end > longest else 0, end):
-                    token = word[start:end]
-                    if token in ids:
+                    token = find(word[start:end])
+                    if token is not None:
                         if not start:
                             break
-                        pair = lasts[start], token
+                        pair = lasts[start] << 32 | token
                         apart = follows.get(pair)
                         if apart is None:
-                            apart = follows[pair] = self.vocabulary.stay_apart(*pair)
+                            apart = follows[pair] = self.vocabulary.stay_apart(by_id[lasts[start]].as_py(), word[start:end])
                         if apart:
                             break
                 lasts.append(token)
             path, tokens, end = word, [], len(word)
             while end:
-                tokens.append(ids[lasts[end]])
-                end -= len(lasts[end])
+                tokens.append(lasts[end])
+                end -= sizes[lasts[end]]
             tokens.reverse()
             found[text] = array("i", tokens).tobytes()
         return found
@@ -145,7 +147,9 @@ class TrieEncoder:
         cut = [list(self.cut(text)) for text in texts]
         chunks = self.chunks
         fresh = {chunk for text in cut for chunk in text}.difference(chunks)
-        split = {chunk: WORDS.findall(chunk) for chunk in fresh if chunk not in self.vocabulary.special}
+        # Letters, with a space before them or not, are one word; the pattern decides on the rest.
+        split = {chunk: [chunk] if chunk[chunk[0] == " ":].isalpha() else WORDS.findall(chunk)
+                 for chunk in fresh if chunk not in self.vocabulary.special}
         words = self.encode_words({word for parts in split.values() for word in parts})
         for chunk, parts in split.items():
             chunks[chunk] = b"".join([words[word] for word in parts])

@@ -31,11 +31,11 @@ from ledgerflow.operators.graph import connected_components
 # Words of a shingle, and the least Jaccard similarity of a link in percent.
 SHINGLE_WORDS, LEAST_SHARE = 5, 75
 
-# Shingles that two prefixes must share: at least, and at most after lengthening.
-MATCHES = (4, 24)
+# Shingles that two prefixes must share: at least so many, and one for so many of the set; and the steps of lengthening.
+LEAST_MATCHES, SET_PER_MATCH, STEPS = 4, 24, 24
 
 # Counters that estimate how common a shingle is.  Too few of them only make prefixes less selective.
-CELLS, CELL_RANGE = 1 << 21, 1 << 17
+CELLS, CELL_RANGE = 1 << 22, 1 << 17
 
 # Sets in one tile of a group.
 TILE = 512
@@ -86,6 +86,11 @@ def needed(size: int) -> int:
     return -(-LEAST_SHARE * size // 100)
 
 
+def least_matches(size: int) -> int:
+    """Shingles that the prefix of a set of this size must share at least."""
+    return min(max(LEAST_MATCHES, size // SET_PER_MATCH), needed(size))
+
+
 def prefix(shingle_set: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, int]:
     """The sorted prefix of a set, and how many shingles of it another prefix must share.
 
@@ -97,9 +102,10 @@ def prefix(shingle_set: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, int]
     common = cells[(shingle_set % np.uint64(CELLS)).astype(np.int64)]
     order = np.lexsort((shingle_set, common))
     need = needed(len(shingle_set))
-    matches = np.arange(min(MATCHES[0], need), min(MATCHES[1], need) + 1)
+    least = least_matches(len(shingle_set))
+    matches = np.arange(least, min(least + STEPS, need) + 1)
     lengths = len(shingle_set) - need + matches
-    candidates = np.cumsum(common[order])[lengths - 1] / matches
+    candidates = np.cumsum(common[order], dtype=np.int64)[lengths - 1] / matches
     best = np.argmin(lengths + 4 * candidates)
     return np.sort(shingle_set[order[:lengths[best]]]), int(matches[best])
 
@@ -129,9 +135,9 @@ def count_shingles(texts: DataFrame) -> np.ndarray:
 
     total = np.zeros(CELLS, np.int64)
     counted = texts.mapInArrow(count, "at long, cells binary").repartition("at").mapInArrow(add, "at long, cells binary")
-    for row in counted.toLocalIterator():  # together 16 MB, whatever the number of documents
+    for row in counted.toLocalIterator():  # together 32 MB, whatever the number of documents
         total[row["at"]:row["at"] + CELL_RANGE] = np.frombuffer(row["cells"], np.int64)
-    return np.maximum(total - int(total.mean()), 0)
+    return np.maximum(total - int(total.mean()), 0).clip(max=(1 << 31) - 1).astype(np.int32)
 
 
 def set_id(shingle_set: np.ndarray) -> int | None:
@@ -218,7 +224,7 @@ def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text") ->
                 chosen, matches = prefix(shingle_set, cells.value)
                 nodes.append(set_id(shingle_set))
                 # What any partner may ask for: it can be smaller by the least share.
-                least.append(min(matches, MATCHES[0], needed(needed(len(shingle_set)))))
+                least.append(least_matches(needed(len(shingle_set))))
                 tokens.append(chosen.view(np.int64))
         yield [nodes, least, tokens]
 
@@ -230,6 +236,9 @@ def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     promising = (shared.groupBy("node").agg(F.sum("times").alias("times"), F.min("least").alias("least"))
                  .where("times >= least").select(F.col("node").alias("promising")))
     groups = written(shared.join(promising, F.col("node") == F.col("promising"), "left_semi").select("leader", "node"), "groups")
+    parts = groups.groupBy(F.col("leader").alias("of")).agg(F.count("*").alias("size")).where("size > 1").select(
+        "of", F.ceil(F.col("size") / (TILE // 2)).alias("parts"))
+    groups = written(groups.join(parts, F.col("leader") == F.col("of")).select("leader", "node", "parts"), "tiled-groups")
 
     # One document for each set in a group, and its shingles.
     wanted = groups.select(F.col("node").alias("wanted")).distinct()
@@ -244,10 +253,9 @@ def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     sets = map_rows(texts, as_sets, "owner long, shingles binary").dropDuplicates(["owner"])
 
     # Tiles of a group: every two parts of it meet in one of them.
-    parts = groups.groupBy(F.col("leader").alias("of")).agg(F.ceil(F.count("*") / (TILE // 2)).alias("parts")).where("parts > 0")
     part = F.pmod(F.xxhash64("node"), F.col("parts"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    tiles = (groups.join(parts, F.col("leader") == F.col("of")).select("leader", "node", part.alias("part"), other.alias("other"))
+    tiles = (groups.select("leader", "node", part.alias("part"), other.alias("other"))
              .select("leader", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node"))
     tiles = tiles.join(sets, F.col("node") == F.col("owner")).select("leader", "low", "high", "node", "shingles")
 

@@ -38,7 +38,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     until the checkpoint folder is cleaned.
     """
     path = os.path.join(checkpoint_root(df.sparkSession), f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
