@@ -23,8 +23,10 @@ from ledgerflow.llm.tables import written
 WORD = r"[^\x20\x09-\x0D]+"
 HASH_BUCKETS = 4096
 
-# Window over the table of sources, for weights and totals.
-ALL_SOURCES = Window.partitionBy()
+
+def over_sources(value: Column) -> Column:
+    """An aggregate over the whole table of sources, for weights and totals."""
+    return value.over(Window.partitionBy())
 
 
 def cycled_weight(weights: tuple[float, ...]) -> Column:
@@ -47,7 +49,7 @@ def water_fill(sources: DataFrame, weight: Column, total: Column, max_epochs: fl
         .withColumn("capped_before", F.sum("cap").over(by_cap.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("weight_left", F.sum("weight").over(by_cap.rowsBetween(0, Window.unboundedFollowing)))
         .withColumn("level", (F.col("total") - F.coalesce("capped_before", F.lit(0.0))) / F.col("weight_left"))
-        .withColumn("level", F.max(F.when(F.col("level") * F.col("weight") < F.col("cap"), F.col("level"))).over(ALL_SOURCES))
+        .withColumn("level", over_sources(F.max(F.when(F.col("level") * F.col("weight") < F.col("cap"), F.col("level")))))
         .withColumn("target", F.coalesce(F.least(F.col("cap"), F.col("level") * F.col("weight")), F.col("cap")))
         .select("source", "source_size", "target")
     )
@@ -73,7 +75,7 @@ def mix(df: DataFrame, weight: Column, total: Column | None = None, max_epochs:
     drawn = written(df.select("source", size.alias("size"), draw.alias("mix_draw")), "mix-sizes")
     buckets = drawn.groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("words"))
     sources = water_fill(buckets.groupBy("source").agg(F.sum("words").alias("source_size")),
-                         weight, F.sum("source_size").over(ALL_SOURCES) if total is None else total, max_epochs)
+                         weight, over_sources(F.sum("source_size")) if total is None else total, max_epochs)
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     plan = written(
         buckets.withColumn("earlier", F.coalesce(F.sum("words").over(before), F.lit(0)))
