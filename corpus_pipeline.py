@@ -38,7 +38,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     least that still gives every source one whole epoch, so nothing is lost.
     """
     share = F.pow(F.greatest("source_size", F.lit(1)), F.lit(0.9))
-    epoch = F.max(F.col("source_size") / F.col("weight")).over(mixing.ALL_SOURCES) * F.sum("weight").over(mixing.ALL_SOURCES)
+    epoch = mixing.over_sources(F.max(F.col("source_size") / F.col("weight"))) * mixing.over_sources(F.sum("weight"))
     return mixing.mixed_documents(docs, share, epoch)
 
 

@@ -44,9 +44,10 @@ def event_time_from_millis(text: Column | str) -> Column:
     """Event time from clusterTime text: integer epoch ms cut to whole seconds.
 
     Digits of a JSON number and digit text both parse; anything else
-    (``n/a``, decimals, an absent field) gives NULL instead of an error.
+    (``n/a``, decimals, spaces, an absent field) gives NULL instead of an error.
     """
-    ms = _col(text).try_cast("bigint")
+    text = _col(text)
+    ms = F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
     floored = ms - F.pmod(ms, F.lit(1000))
     return F.when(_in_range(ms), F.timestamp_millis(floored))
 

@@ -60,7 +60,7 @@ def stats_feed_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
-def replay_feed_from_json_lines(spark: SparkSession, tables_dir: str, files_count: int = 8) -> DataFrame:
+def replay_feed_from_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the trade feed from JSON-lines files through a file stream.
 
     The messages are written to several files, read by a streaming query
@@ -69,7 +69,7 @@ def replay_feed_from_json_lines(spark: SparkSession, tables_dir: str, files_coun
     """
     folder = run_folder(spark, "replay")
     source, sink, ckpt = (os.path.join(folder, p) for p in ("source", "sink", "checkpoint"))
-    files.write_json_lines(read_feed(spark, tables_dir, TRADES), source, files_count)
+    files.write_json_lines(read_feed(spark, tables_dir, TRADES), source)
     stream = files.stream_json_lines(spark, source, files_per_trigger=1)
     query = (
         stream.writeStream.format("parquet")

@@ -47,7 +47,7 @@ def scan_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     per line with its text in ``value``."""
     use_utc(spark)
     path = run_folder(spark, "json-lines")
-    files.write_json_lines(read_feed(spark, tables_dir, TRADES), path, files=4)
+    files.write_json_lines(read_feed(spark, tables_dir, TRADES), path)
     return files.scan_json_lines(spark, path)
 
 

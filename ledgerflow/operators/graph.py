@@ -17,6 +17,8 @@ driver.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,19 +26,19 @@ from ledgerflow.session import checkpoint_root
 
 
 def connected_components(
-    nodes: DataFrame, edges: DataFrame, node: str, item: str, max_rounds: int = 10_000
+    nodes: DataFrame, edges: DataFrame, node: str, item: str, max_rounds: int | None = None
 ) -> DataFrame:
     """``node`` and ``group_id`` (the smallest node id of its component).
 
     ``edges`` holds (node, item) pairs; nodes without edges are groups of
-    one.  Raises if the labels have not settled after ``max_rounds`` rounds
-    rather than return a partial grouping.
+    one.  The labels settle by themselves; with ``max_rounds`` the job raises
+    when it needs more rounds, rather than return a partial grouping.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
     edges = edges.select(node, item).distinct().checkpoint()
     labels = nodes.select(node).distinct().select(node, F.col(node).alias("group_id")).checkpoint()
-    for _ in range(max_rounds):
+    for _ in itertools.count() if max_rounds is None else range(max_rounds):
         item_label = edges.join(labels, node).groupBy(item).agg(F.min("group_id").alias("_item_label"))
         proposed = edges.join(item_label, item).groupBy(node).agg(F.min("_item_label").alias("_prop"))
         hooked = labels.join(proposed, node, "left").select(

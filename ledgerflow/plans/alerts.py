@@ -14,6 +14,7 @@ from ledgerflow.operators.running import (
     running_aggregates,
     sample_mean_std,
     strictly_earlier_aggregates,
+    with_centre,
 )
 
 # Alerting parameters: the z-score threshold, the history a baseline needs
@@ -141,9 +142,9 @@ def buy_z_scores_all_history(records: DataFrame, threshold: float = Z_THRESHOLD,
     Columns: kafka_partition, kafka_offset, account_id, total, history_count,
     z_score, event_time.
     """
-    named = records.where(is_valid_key("account_id") & F.col("event_time").isNotNull())
+    named = with_centre(records.where(is_valid_key("account_id") & F.col("event_time").isNotNull()), "account_id", "total")
     history = strictly_earlier_aggregates(
-        named.where(F.col("total").isNotNull()), "account_id", "event_time", "total"
+        named.where(F.col("total").isNotNull()), "account_id", "event_time", "offset"
     )
     buys = named.where((F.col("transaction_code") == "buy") & F.col("total").isNotNull())
     joined = buys.join(history, ["account_id", "event_time"], "inner")
@@ -157,7 +158,7 @@ def buy_z_scores_all_history(records: DataFrame, threshold: float = Z_THRESHOLD,
         "account_id",
         "total",
         "history_count",
-        F.try_divide(F.col("total") - mean, F.when(std > 0, std)).alias("z_score"),
+        F.try_divide(F.col("offset") - mean, F.when(std > 0, std)).alias("z_score"),
         "event_time",
     )
     return scored.where(F.col("z_score") >= threshold)
@@ -174,17 +175,17 @@ def running_transaction_stats(records: DataFrame, bucket_seconds: int = 60) -> D
         "kafka_partition", "kafka_offset", "account_id", "event_time", "broker_ts", "total"
     )
     out = running_aggregates(
-        base, "account_id", RECORD_ORDER, "total", ("n", "sum", "sq", "min", "max"), bucket_seconds
+        with_centre(base, "account_id", "total"), "account_id", RECORD_ORDER, "offset", ("n", "sum", "sq", "min", "max"), bucket_seconds
     )
-    n = F.col("n_total")
-    mean, std = sample_mean_std(n, F.col("sum_total"), F.col("sq_total"), F.col("min_total"), F.col("max_total"))
+    n = F.col("n_offset")
+    mean, std = sample_mean_std(n, F.col("sum_offset"), F.col("sq_offset"), F.col("min_offset"), F.col("max_offset"))
     return out.select(
         "kafka_partition",
         "kafka_offset",
         "account_id",
         "event_time",
         n.cast("bigint").alias("transactions_count"),
-        mean.alias("mean_total"),
+        (F.col("centre") + mean).alias("mean_total"),
         std.alias("stddev_total"),
     )
 

@@ -5,18 +5,19 @@ inside a generator (``inline``), which Catalyst does not push filters
 through; a plain projection would let a later filter on a decoded field
 re-parse the JSON text once per predicate.
 
-A record "decodes" when its value is a JSON object.  NULL values
-(tombstones) and truncated or otherwise invalid JSON give NULL for every
-decoded field, while a field of the wrong JSON type is NULL on its own.
-Invalid records are told apart from merely mistyped ones by a second,
-cheap key scan that runs only for records the parser flagged.
+A record "decodes" when its value is one complete JSON object and nothing
+else.  NULL values (tombstones), truncated or otherwise invalid JSON, and
+text after the closing brace give NULL for every decoded field, while a
+field of the wrong JSON type is NULL on its own.  Text fields take strings
+and numbers, the latter with their digits; booleans, objects and arrays are
+of the wrong type.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
 from ledgerflow.functions.columns import doc_id_from_key, event_time_from_millis
 from ledgerflow.schemas import (
@@ -36,6 +37,35 @@ RECORD_COLUMNS = ("topic", "kafka_partition", "kafka_offset", "broker_ts")
 DOCUMENT_ID = "document_id"
 
 
+# Document fields that hold a nested object; they are kept whole as JSON text.
+_NESTED_TEXT = {"tier_and_details"}
+
+# Strict JSON: no single quotes, no NaN or Infinity.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": MALFORMED_COLUMN}
+
+
+def _as_sent(kind: DataType, name: str = "") -> DataType:
+    """The schema with text fields as variants, which keep the JSON type."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _as_sent(f.dataType, f.name)) for f in kind.fields])
+    whole = name == MALFORMED_COLUMN or name in _NESTED_TEXT
+    return VariantType() if isinstance(kind, StringType) and not whole else kind
+
+
+def _text(value: Column) -> Column:
+    """Text of a JSON string, digits of a JSON number, NULL for any other type."""
+    kind = F.schema_of_variant(value)
+    scalar = ~kind.startswith("OBJECT") & ~kind.startswith("ARRAY") & (kind != "BOOLEAN")
+    return F.when(scalar, F.try_variant_get(value, "$", "string"))
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether a text is one complete, strictly written JSON object."""
+    probe = F.from_json(text, f"unread string, {MALFORMED_COLUMN} string", _STRICT)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & alone & probe[MALFORMED_COLUMN].isNull(), F.lit(False))
+
+
 def _doc_column(name: str) -> str:
     return DOCUMENT_ID if name == "_id" else name
 
@@ -71,34 +101,32 @@ def decode_feed(
         doc_fields = []
     else:
         doc_fields = [f.name for f in schema["fullDocument"].dataType.fields]
-    parsed = F.from_json(
-        F.col("value"), schema, {"columnNameOfCorruptRecord": MALFORMED_COLUMN}
-    )
+    sent = _as_sent(schema)
+    if document_as_text:
+        sent = StructType([StructField(f.name, StringType()) if f.name == "fullDocument" else f for f in sent.fields])
+    parsed = F.from_json(F.col("value"), sent, _STRICT)
     exploded = raw.select(
         *present, F.col("value").alias("_raw"), F.inline(F.array(parsed))
     )
-    # A clean parse proves a JSON object; flagged records get a key scan,
-    # which is NULL for anything but a complete JSON object.
-    is_object = F.col("_raw").isNotNull() & F.when(
-        F.col(MALFORMED_COLUMN).isNull(), F.lit(True)
-    ).otherwise(F.json_object_keys(F.col("_raw")).isNotNull())
-
     def ok(c: Column) -> Column:
         return F.when(F.col("is_object"), c)
 
-    doc = F.col("fullDocument")
-    staged = exploded.withColumn("is_object", is_object)
+    def field(name: str) -> Column:
+        return _text(doc[name]) if isinstance(sent["fullDocument"].dataType[name].dataType, VariantType) else doc[name]
+
+    doc, key, time = F.col("fullDocument"), _text(F.col("documentKey._id")), _text(F.col("clusterTime"))
+    staged = exploded.withColumn("is_object", is_json_object(F.col("_raw")))
     return staged.select(
         *present,
         "is_object",
-        ok(F.col("operationType")).alias("operation_type"),
-        ok(F.col("_id._data")).alias("event_token"),
-        ok(doc_id_from_key(F.col("documentKey._id"))).alias("doc_id"),
-        ok(F.col("documentKey._id")).alias("document_key"),
-        ok(F.col("clusterTime")).alias("cluster_time"),
-        ok(event_time_from_millis(F.col("clusterTime"))).alias("event_time"),
+        ok(_text(F.col("operationType"))).alias("operation_type"),
+        ok(_text(F.col("_id._data"))).alias("event_token"),
+        ok(doc_id_from_key(key)).alias("doc_id"),
+        ok(key).alias("document_key"),
+        ok(time).alias("cluster_time"),
+        ok(event_time_from_millis(time)).alias("event_time"),
         (F.col("is_object") & doc.isNotNull()).alias("has_document"),
-        *[ok(doc[n]).alias(_doc_column(n)) for n in doc_fields],
+        *[ok(field(n)).alias(_doc_column(n)) for n in doc_fields],
         *([ok(doc).alias("document_json")] if document_as_text else []),
     )
 

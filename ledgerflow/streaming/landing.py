@@ -1,16 +1,16 @@
 """Streaming landing, de-duplication and current-state upserts.
 
 * Landing decodes each micro-batch, writes decodable records to the typed
-  table and NULL or invalid values to the quarantine table.  Exact repeat
-  rows are dropped with bounded state (a watermark on broker time), and
-  each micro-batch writes its own folders, so a restart lands no record
-  twice.
+  table and NULL or invalid values to the quarantine table.  A record that
+  an earlier micro-batch has written is a repeat, however late it comes;
+  every other record lands, however far its partition lags.  Each
+  micro-batch writes its own folders, so a restart lands no record twice.
 * Current state keeps, per micro-batch, the latest event of each document;
   the table is the latest of those by event order, so an older event never
   overrides a newer one however late it arrives, and deletes remove the
   document.
-* Redelivered events (same event token at a new offset) are dropped within
-  a watermark, which bounds the state.
+* Redelivered events (same event token at a new offset) are dropped by the
+  tokens already written, so late events are neither lost nor repeated.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from ledgerflow.schemas import Collection, lightest_fields
 from ledgerflow.sources.decode import decode_feed
 from ledgerflow.streaming import sinks
 
-RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
+RECORD_KEY = ["kafka_partition", "kafka_offset"]
 
 _LAND = {
     "transactions": landing.land_trade_feed,
@@ -34,18 +34,30 @@ _LAND = {
 }
 
 
-def _without_copies(raw: DataFrame, delay: str) -> DataFrame:
-    return raw.withWatermark("broker_ts", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+def _not_written(batch: DataFrame, keys: list[str], batch_id: int, *paths: str) -> DataFrame:
+    """Rows whose keys no earlier micro-batch has written to ``paths``.
+
+    Only key columns are read.  Offsets grow over time, so files with smaller
+    offsets than the micro-batch's are skipped by their statistics.
+    """
+    lowest = batch.agg(F.min("kafka_offset")).first()[0] if "kafka_offset" in keys else None
+    for path in paths:
+        written = sinks.read_earlier(batch.sparkSession, path, batch_id)
+        if written is not None:
+            if lowest is not None:
+                written = written.where(F.col("kafka_offset") >= lowest)
+            batch = batch.join(written.select(*keys), keys, "left_anti")
+    return batch
 
 
 def start_landing(raw: DataFrame, collection: Collection, landed_path: str, quarantine_path: str,
-                  checkpoint: str, copy_delay: str = "1 hour", available_now: bool = False) -> StreamingQuery:
+                  checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Land a raw feed stream into a typed table and a quarantine table."""
-    decoded = decode_feed(_without_copies(raw, copy_delay), collection, keep_value=True)
+    decoded = decode_feed(raw, collection, keep_value=True)
     land = _LAND[collection.name]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = _not_written(batch.dropDuplicates(RECORD_KEY), RECORD_KEY, batch_id, landed_path, quarantine_path).persist()
         try:
             sinks.write_batch(land(batch), landed_path, batch_id)
             sinks.write_batch(landing.quarantine(batch.where(~F.col("is_object"))), quarantine_path, batch_id)
@@ -102,21 +114,21 @@ def read_current_state(spark: SparkSession, collection: Collection, changes_path
 
 
 def start_dedup_trades(raw: DataFrame, collection: Collection, path: str, checkpoint: str,
-                       redelivery_delay: str = "1 day", available_now: bool = False) -> StreamingQuery:
-    """Drop redelivered events (same event token) within a watermark on
-    broker time and append the first delivery of each event."""
+                       available_now: bool = False) -> StreamingQuery:
+    """Append the first delivery of each event (by event token) and drop later ones."""
     decoded = decode_feed(raw, collection, lightest_fields(collection))
     events = decoded.where(F.col("is_object") & F.col("event_token").isNotNull())
-    firsts = events.withWatermark("broker_ts", redelivery_delay).dropDuplicatesWithinWatermark(["event_token"])
-    writer = (
-        firsts.select("event_token", "kafka_partition", "kafka_offset", "broker_ts", "doc_id", "operation_type")
-        .writeStream.queryName(f"dedup_{collection.table}")
-        .format("parquet")
-        .option("checkpointLocation", checkpoint)
-    )
+    columns = ["kafka_partition", "kafka_offset", "broker_ts", "doc_id", "operation_type"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        firsts = batch.groupBy("event_token").agg(
+            F.min_by(F.struct(*columns), F.struct("broker_ts", "kafka_partition", "kafka_offset")).alias("first"))
+        sinks.write_batch(_not_written(firsts.select("event_token", "first.*"), ["event_token"], batch_id, path), path, batch_id)
+
+    writer = events.writeStream.queryName(f"dedup_{collection.table}").option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(path)
+    return writer.start()
 
 
 def start_late_side_output(raw: DataFrame, collection: Collection, late_path: str, marks_path: str,

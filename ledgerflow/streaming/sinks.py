@@ -95,6 +95,12 @@ def _read_batches(spark: SparkSession, path: str, ids: list[int]) -> DataFrame:
     return spark.read.option("basePath", path).parquet(*folders)
 
 
+def read_earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """Rows that micro-batches before ``batch_id`` have committed; None without any."""
+    ids = [i for i in committed_ids(spark, path) if i < batch_id]
+    return _read_batches(spark, path, ids) if ids else None
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The newest committed complete-mode snapshot of a snapshot table."""
     ids = committed_ids(spark, path)

@@ -171,3 +171,35 @@ def test_connected_components_collapse_a_long_chain(spark):
     lone = spark.createDataFrame([("x",), ("y",)], "c string")
     none = spark.createDataFrame([], "c string, a long")
     assert sorted(tuple(r) for r in connected_components(lone, none, "c", "a").collect()) == [("x", "x"), ("y", "y")]
+
+
+def test_only_one_complete_json_object_decodes(spark):
+    good = trade("1", 5.0)
+    # Deliberately broken messages, made up for the test.
+    bad = ["", "  ", good.replace('"', "'"), good + " x", good + good, "5", "null", "[" + good + "]", None]
+    rows = decode_trades(feed(spark, [good, *bad])).orderBy("kafka_offset").collect()
+    assert [r.is_object for r in rows] == [True] + [False] * len(bad)
+    assert {r.account_id for r in rows[1:]} == {None}
+
+
+def test_text_fields_take_strings_and_numbers_only(spark):
+    sent = ['"12"', "12", "1704067200000.5", "true", '{"a": 1}', "[1]", "null"]
+    values = [trade("KEY", 1.0).replace('"KEY"', s) for s in sent]
+    rows = decode_trades(feed(spark, values)).orderBy("kafka_offset").collect()
+    assert [r.account_id for r in rows] == ["12", "12", "1704067200000.5", None, None, None, None]
+
+
+def test_quoted_nan_is_no_number_and_padded_digits_are_no_time(spark):
+    nan = trade("1", 7.5).replace("7.5", '"NaN"')
+    padded = trade("1", 1.0).replace(f'{ms(T0)}', f'" {ms(T0)} "')
+    rows = decode_trades(feed(spark, [nan, padded])).orderBy("kafka_offset").collect()
+    assert rows[0].total is None and rows[0].is_object
+    assert rows[1].event_time is None and rows[1].total == 1.0
+
+
+def test_deviation_of_large_nearly_equal_totals(spark):
+    totals = [1000000.01, 1000000.02, 1000000.03, 1000000.04]
+    values = [trade("1", t, at=T0 + dt.timedelta(seconds=i)) for i, t in enumerate(totals)]
+    rows = alerts.running_transaction_stats(decode_trades(feed(spark, values))).orderBy("kafka_offset").collect()
+    assert rows[-1].stddev_total == pytest.approx(0.0129099, rel=1e-4)
+    assert rows[-1].mean_total == pytest.approx(1000000.025)

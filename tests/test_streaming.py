@@ -264,3 +264,17 @@ def test_watermarked_vwap_in_one_batch_equals_batch_vwap(spark, odd_dir, tmp_pat
     sink = str(tmp_path / "sums")
     stream_alerts.start_watermarked_vwap(raw, sink, str(tmp_path / "ckpt"), available_now=True).awaitTermination()
     same_rows(stream_alerts.read_watermarked_vwap(spark, sink), feeds.symbol_vwap_per_window(spark, odd_dir))
+
+
+def test_landing_keeps_a_lagging_partition_and_lands_repeats_once(spark, tmp_path):
+    from ledgerflow.streaming import landing as stream_landing
+
+    live, out, bad, ckpt = (str(tmp_path / n) for n in ("live", "landed", "bad", "ckpt"))
+    early = feed(spark, [trade("1", float(i)) for i in range(8)], partition=1)
+    late = feed(spark, [trade("2", 1.0)] * 3, partition=0, start=T0 + dt.timedelta(hours=3))
+    for name, part in (("a", late), ("b", early.unionByName(late)), ("c", early)):
+        part.coalesce(1).write.parquet(os.path.join(live, name))
+        raw = parquet_feed_stream(spark, os.path.join(live, "*", "*.parquet"), max_files_per_trigger=1)
+        stream_landing.start_landing(raw, TRADES, out, bad, ckpt, available_now=True).awaitTermination()
+    keys = [tuple(r) for r in spark.read.parquet(out).select("kafka_partition", "kafka_offset").collect()]
+    assert sorted(keys) == [(0, i) for i in range(3)] + [(1, i) for i in range(8)]
