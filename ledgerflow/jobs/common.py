@@ -34,9 +34,9 @@ def records(spark: SparkSession, tables_dir: str, collection: Collection,
     return events(spark, tables_dir, collection, fields).dropDuplicates(RECORD_KEY)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, *columns: str) -> DataFrame:
     """Write a decoded intermediate once, as a reliable checkpoint in the
-    shared checkpoint folder, and read it back.
+    shared checkpoint folder, and read it back; only ``columns`` when given.
 
     Plans that use one decoded feed in two branches (an aggregate and a
     join back, a prefix and a per-row pass) would otherwise parse the JSON
@@ -45,7 +45,7 @@ def materialize(df: DataFrame) -> DataFrame:
     raw feed.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return (df.select(*columns) if columns else df).checkpoint(eager=True)
 
 
 def replay_clock(spark: SparkSession, tables_dir: str, collection: Collection) -> dt.datetime:

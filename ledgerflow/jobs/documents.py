@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.jobs.common import events, records
+from ledgerflow.jobs.feeds_io import run_folder
 from ledgerflow.plans import documents, landing
 from ledgerflow.plans.quality import union_all
 from ledgerflow.schemas import ACCOUNTS, COLLECTIONS, CUSTOMERS, TRADES, lightest_fields
@@ -63,12 +64,19 @@ def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deleted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents of all three feeds whose latest change is a delete."""
+    """Documents of all three feeds whose latest change is a delete.
+
+    Their ids are found and written first, so document text is fetched for
+    these few only.
+    """
     use_utc(spark)
     parts = []
     for c in COLLECTIONS.values():
+        ids = run_folder(spark, f"deleted-{c.name}")
+        documents.deleted_ids(events(spark, tables_dir, c, lightest_fields(c))).write.parquet(ids)
         decoded = decode_feed(read_feed(spark, tables_dir, c), c, document_as_text=True)
-        parts.append(documents.deleted_documents(decoded.dropDuplicates(["topic", "kafka_partition", "kafka_offset"])))
+        deleted = decoded.join(spark.read.parquet(ids), "doc_id", "left_semi")
+        parts.append(documents.deleted_documents(deleted.dropDuplicates(["topic", "kafka_partition", "kafka_offset"])))
     return union_all(parts)
 
 

@@ -10,6 +10,10 @@ from ledgerflow.schemas import ACCOUNTS, CUSTOMERS, TRADES
 
 _TRADE_CORE = ["account_id", "transaction_code", "symbol", "price", "total"]
 
+# What alerting and running statistics need of a decoded trade.
+ALERT_COLUMNS = ["account_id", "transaction_code", "total", "event_time"]
+_SCORE_COLUMNS = ["kafka_partition", "kafka_offset", *ALERT_COLUMNS]
+
 
 def customers_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer events with a usable document ``_id``."""
@@ -59,7 +63,9 @@ def net_flow_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_running_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running net flow per account after each distinct trade record."""
     fields = ["account_id", "transaction_code", "total"]
-    return cash_flow.account_running_net_flow(materialize(records(spark, tables_dir, TRADES, fields)))
+    return cash_flow.account_running_net_flow(
+        materialize(records(spark, tables_dir, TRADES, fields), *_SCORE_COLUMNS, "broker_ts")
+    )
 
 
 def trending_list_of_products(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
@@ -107,33 +113,34 @@ def high_risk_accounts(spark: SparkSession, tables_dir: str, now=None) -> DataFr
     """Large-buy alerts against fresh baselines at ``now``."""
     now = resolve_now(spark, tables_dir, TRADES, now)
     fields = ["account_id", "transaction_code", "total"]
-    return alerts.high_risk_accounts(materialize(events(spark, tables_dir, TRADES, fields)), now)
+    return alerts.high_risk_accounts(materialize(events(spark, tables_dir, TRADES, fields), *ALERT_COLUMNS), now)
 
 
 def buy_z_scores(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
     """Every buy record after a fresh baseline with its z-score."""
     now = resolve_now(spark, tables_dir, TRADES, now)
     fields = ["account_id", "transaction_code", "total"]
-    return alerts.buy_z_scores(materialize(records(spark, tables_dir, TRADES, fields)), now)
+    return alerts.buy_z_scores(materialize(records(spark, tables_dir, TRADES, fields), *_SCORE_COLUMNS), now)
 
 
 def high_risk_account_summary(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
     """Per alerted account: alert count, highest z-score and largest total."""
     now = resolve_now(spark, tables_dir, TRADES, now)
     fields = ["account_id", "transaction_code", "total"]
-    return alerts.high_risk_account_summary(materialize(events(spark, tables_dir, TRADES, fields)), now)
+    return alerts.high_risk_account_summary(materialize(events(spark, tables_dir, TRADES, fields), *ALERT_COLUMNS), now)
 
 
 def buy_z_scores_all_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buys scored against all earlier records of their account."""
     fields = ["account_id", "transaction_code", "total"]
-    return alerts.buy_z_scores_all_history(materialize(records(spark, tables_dir, TRADES, fields)))
+    return alerts.buy_z_scores_all_history(materialize(records(spark, tables_dir, TRADES, fields), *_SCORE_COLUMNS))
 
 
 def running_transaction_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running per-account statistics after each distinct trade record."""
     return alerts.running_transaction_stats(
-        materialize(records(spark, tables_dir, TRADES, ["account_id", "total"]))
+        materialize(records(spark, tables_dir, TRADES, ["account_id", "total"]),
+                    "kafka_partition", "kafka_offset", "account_id", "total", "event_time", "broker_ts")
     )
 
 

@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.jobs.common import events, materialize, resolve_now
+from ledgerflow.jobs.feeds import ALERT_COLUMNS
 from ledgerflow.plans import alerts, cash_flow, publish
 from ledgerflow.schemas import TRADES
 from ledgerflow.session import checkpoint_root
@@ -37,7 +38,7 @@ def publish_high_risk_alerts(spark: SparkSession, tables_dir: str, now=None) ->
     """Large-buy alerts as keyed JSON messages."""
     now = resolve_now(spark, tables_dir, TRADES, now)
     found = alerts.high_risk_accounts(
-        materialize(events(spark, tables_dir, TRADES, ["account_id", "transaction_code", "total"])), now
+        materialize(events(spark, tables_dir, TRADES, ["account_id", "transaction_code", "total"]), *ALERT_COLUMNS), now
     )
     return publish.publish_high_risk_alerts(found)
 

@@ -94,7 +94,8 @@ def join_after_baseline(spark: SparkSession, tables_dir: str, now=None) -> DataF
     """Buys joined with their account's fresh baseline when they come after
     it, with the baseline's statistics."""
     now = resolve_now(spark, tables_dir, TRADES, now)
-    t = materialize(events(spark, tables_dir, TRADES, ["account_id", "transaction_code", "total"]))
+    t = materialize(events(spark, tables_dir, TRADES, ["account_id", "transaction_code", "total"]),
+                    *_RECORD, "account_id", "transaction_code", "total", "event_time")
     scored = alerts.score_buys(t, alerts.fresh_baselines(t, now))
     return scored.select(
         *_RECORD, "account_id", "total", "event_time", "transactions_count", "mean_total", "stddev_total", "last_updated"

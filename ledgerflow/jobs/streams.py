@@ -17,7 +17,7 @@ from ledgerflow.schemas import COLLECTIONS, TRADES
 from ledgerflow.sources import files
 from ledgerflow.session import use_utc
 from ledgerflow.streaming import alerts as stream_alerts
-from ledgerflow.streaming import operations
+from ledgerflow.streaming import operations, sinks
 from ledgerflow.sources.tables import read_feed
 from ledgerflow.streaming.sources import (
     archived_feed_stream,
@@ -27,16 +27,40 @@ from ledgerflow.streaming.sources import (
 )
 
 
+def published_baselines(spark: SparkSession, trades_raw: DataFrame, folder: str) -> DataFrame:
+    """Run the statistics operation over a trade stream to its end; returns
+    the baselines it published, as a stream."""
+    feed = os.path.join(folder, "stats-feed")
+    operations.start(
+        "transaction_stats",
+        trades_raw,
+        os.path.join(folder, "stats"),
+        os.path.join(folder, "stats-checkpoint"),
+        available_now=True,
+        feed_path=feed,
+    ).awaitTermination()
+    return files.stream_stats_feed(spark, stream_alerts.feed_files(feed))
+
+
 def run_operation_by_name(spark: SparkSession, tables_dir: str, name: str = "net_wealth",
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Run a named operation from its archived feed to its sink with its
-    output mode, then return the sink's current table."""
+    output mode, then return the sink's current table.
+
+    An archive is read from its first record and to its end; start offsets
+    and triggers apply to live topics.  An operation that needs baselines
+    gets those published from the same archive, judged at the replay clock.
+    """
     use_utc(spark)
     op = operations.OPERATIONS[name]
     folder = run_folder(spark, f"op-{name}")
     raw = archived_feed_stream(spark, tables_dir, op.collection, max_files_per_trigger)
     sink, ckpt = os.path.join(folder, "sink"), os.path.join(folder, "checkpoint")
-    query = operations.start(op, raw, sink, ckpt, available_now=True)
+    baselines, clock = None, operations.wall_clock
+    if op.reads_baselines:
+        now = resolve_now(spark, tables_dir, op.collection, None)
+        baselines, clock = published_baselines(spark, raw, folder), lambda: now
+    query = operations.start(op, raw, sink, ckpt, clock=clock, available_now=True, baselines=baselines)
     query.awaitTermination()
     return operations.read_result(spark, op, sink)
 
@@ -56,29 +80,19 @@ def stream_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_operation_by_name(spark, tables_dir, "product_relative_reach")
 
 
-def stream_dedup_first(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
-    """Per account, the first fresh baseline of the published statistics
-    feed, kept by a streaming de-duplication; returns the kept baselines."""
+def stream_dedup_first(spark: SparkSession, tables_dir: str, now=None, slice_seconds: int = 21600) -> DataFrame:
+    """Per account, the first fresh baseline that the statistics operation
+    publishes while the trade feed is replayed in arrival order."""
     use_utc(spark)
     now = resolve_now(spark, tables_dir, TRADES, now)
     folder = run_folder(spark, "dedup-first")
-    feed = os.path.join(folder, "stats-feed")
-    operations.start(
-        "transaction_stats",
-        archived_feed_stream(spark, tables_dir, TRADES),
-        os.path.join(folder, "stats"),
-        os.path.join(folder, "stats-checkpoint"),
-        available_now=True,
-        feed_path=feed,
+    stage_time_slices(read_feed(spark, tables_dir, TRADES), os.path.join(folder, "replay"), slice_seconds)
+    replay = parquet_feed_stream(spark, sliced_feed_glob(os.path.join(folder, "replay")), max_files_per_trigger=1)
+    kept = os.path.join(folder, "baselines")
+    stream_alerts.start_first_baselines(
+        published_baselines(spark, replay, folder), kept, os.path.join(folder, "checkpoint"), lambda: now, available_now=True
     ).awaitTermination()
-    kept = stream_alerts.first_fresh_baselines(
-        files.stream_stats_feed(spark, stream_alerts.feed_files(feed)), now
-    )
-    sink = os.path.join(folder, "baselines")
-    kept.writeStream.format("parquet").option("checkpointLocation", os.path.join(folder, "checkpoint")).trigger(
-        availableNow=True
-    ).start(sink).awaitTermination()
-    return spark.read.parquet(sink)
+    return sinks.read_changelog(spark, kept, ["account_id"])
 
 
 def subscribe_feed_topic(spark: SparkSession, tables_dir: str, collection: str = "transactions") -> DataFrame:
@@ -114,28 +128,17 @@ def high_risk_accounts_streaming(spark: SparkSession, tables_dir: str, now=None,
     folder = run_folder(spark, "high-risk")
     stage_time_slices(read_feed(spark, tables_dir, TRADES), os.path.join(folder, "replay"), slice_seconds)
     replay = sliced_feed_glob(os.path.join(folder, "replay"))
-    feed = os.path.join(folder, "stats-feed")
-    stats_query = operations.start(
-        "transaction_stats",
-        parquet_feed_stream(spark, replay, max_files_per_trigger=1),
-        os.path.join(folder, "stats"),
-        os.path.join(folder, "stats-checkpoint"),
-        available_now=True,
-        feed_path=feed,
-    )
-    stats_query.awaitTermination()
+    baselines = published_baselines(spark, parquet_feed_stream(spark, replay, max_files_per_trigger=1), folder)
     sink = os.path.join(folder, "alerts")
-    alert_query = stream_alerts.start_alerts(
-        spark,
+    stream_alerts.start_alerts(
         parquet_feed_stream(spark, replay, max_files_per_trigger=1),
-        feed,
+        baselines,
         sink,
         os.path.join(folder, "alerts-checkpoint"),
-        now=now,
+        clock=lambda: now,
         available_now=True,
-    )
-    alert_query.awaitTermination()
-    return spark.read.parquet(sink)
+    ).awaitTermination()
+    return sinks.read_appended(spark, sink)
 
 
 def trending_symbols_streaming_watermarked(spark: SparkSession, tables_dir: str,

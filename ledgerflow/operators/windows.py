@@ -13,9 +13,10 @@ def window_bounds(ts: str | Column, seconds: int) -> list[Column]:
 
 
 def in_window_containing(ts: str | Column, now, seconds: int) -> Column:
-    """True for times in the window that contains ``now``: start <= now < end."""
+    """True for times in the window that contains ``now``: start <= now < end.
+    Without ``now`` it is the window of the clock."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    now_s = F.unix_seconds(F.lit(now).cast("timestamp"))
+    now_s = F.unix_seconds(F.current_timestamp() if now is None else F.lit(now).cast("timestamp"))
     start = now_s - F.pmod(now_s, F.lit(seconds))
     t = F.unix_seconds(ts)
     return (t >= start) & (t < start + F.lit(seconds))

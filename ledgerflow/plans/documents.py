@@ -31,7 +31,8 @@ def _current(events: DataFrame, fields: list[str]) -> DataFrame:
 def trade_current_state(trades: DataFrame) -> DataFrame:
     """One row per live trade document.  Columns: doc_id, account_id, symbol,
     transaction_code, amount, price, total, event_time."""
-    return _current(trades, TRADE_STATE_FIELDS).select("doc_id", *TRADE_STATE_FIELDS, "event_time")
+    amount = F.col("amount").try_cast("int")
+    return _current(trades, TRADE_STATE_FIELDS).withColumn("amount", amount).select("doc_id", *TRADE_STATE_FIELDS, "event_time")
 
 
 def account_current_state(accounts: DataFrame) -> DataFrame:
@@ -115,6 +116,12 @@ def customer_history(customers: DataFrame) -> DataFrame:
     )
 
 
+def deleted_ids(events: DataFrame) -> DataFrame:
+    """Ids of documents whose latest change is a delete, from keys and times alone."""
+    last = latest_per_key(mergeable(events), ["topic", "doc_id"], ["operation_type"])
+    return last.where(F.col("operation_type") == "delete").select("doc_id").distinct()
+
+
 def deleted_documents(records: DataFrame) -> DataFrame:
     """Documents whose latest change is a delete, with the last version
     before it.  ``records`` are distinct records decoded with the document

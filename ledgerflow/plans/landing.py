@@ -32,7 +32,7 @@ def land_trade_feed(records: DataFrame) -> DataFrame:
         "account_id",
         "symbol",
         "transaction_code",
-        "amount",
+        F.col("amount").try_cast("int").alias("amount"),
         "price",
         "total",
         date_from_millis("date").alias("trade_date"),

@@ -30,7 +30,7 @@ def _keyed_products(accounts: DataFrame) -> DataFrame:
 
 
 def trending_list_of_products(
-    accounts: DataFrame, now, window_seconds: int = WINDOW_SECONDS, k: int = TOP_K
+    accounts: DataFrame, now=None, window_seconds: int = WINDOW_SECONDS, k: int = TOP_K
 ) -> DataFrame:
     """Top k products by occurrences in the event-time window holding ``now``.
 

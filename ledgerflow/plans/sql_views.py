@@ -94,7 +94,7 @@ _FIELD_SQL = {
 TRADE_DOC = {
     "account_id": "string",
     "date": "long",
-    "amount": "int",
+    "amount": "long",
     "transaction_code": "string",
     "symbol": "string",
     "price": "double",

@@ -23,7 +23,7 @@ def _timed_named(trades: DataFrame) -> DataFrame:
 
 
 def trending_list_of_symbols(
-    trades: DataFrame, now, window_seconds: int = WINDOW_SECONDS, k: int = TOP_K
+    trades: DataFrame, now=None, window_seconds: int = WINDOW_SECONDS, k: int = TOP_K
 ) -> DataFrame:
     """Top k symbols by number of trades in the window holding ``now``.
 
@@ -34,7 +34,7 @@ def trending_list_of_symbols(
 
 
 def trending_symbols_by_value(
-    trades: DataFrame, now, window_seconds: int = WINDOW_SECONDS, k: int = TOP_K
+    trades: DataFrame, now=None, window_seconds: int = WINDOW_SECONDS, k: int = TOP_K
 ) -> DataFrame:
     """Top k symbols by traded value (sum of totals) in the window holding
     ``now``; symbols whose totals are all NULL are left out.

@@ -26,7 +26,7 @@ from pyspark.sql.types import (
 TRADE_FIELDS: dict[str, DataType] = {
     "account_id": StringType(),
     "date": LongType(),
-    "amount": IntegerType(),
+    "amount": LongType(),
     "transaction_code": StringType(),
     "symbol": StringType(),
     "price": DoubleType(),

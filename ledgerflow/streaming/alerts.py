@@ -3,28 +3,31 @@
 Baselines arrive on the statistics feed that the ``transaction_stats``
 operation publishes.  Each account's first qualifying baseline (more than
 three transactions, updated within 20 minutes of the clock) is kept and
-never replaced; buys are joined to it as they arrive.  Baselines more than
-20 minutes and buys more than 5 minutes behind their watermark are
-dropped.
+never replaced; buys are scored against it as they arrive.  Buys that come
+before their account's baseline wait for it until they are 5 minutes behind
+the newest trade; buys that arrive later than that are dropped.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.functions.columns import format_alert_time, is_valid_key, z_score
+from ledgerflow.functions.columns import is_valid_key
 from ledgerflow.operators.ranking import top_k_per_group
-from ledgerflow.plans.alerts import BUY_LATENESS, FRESHNESS, MIN_TRANSACTIONS, Z_THRESHOLD
+from ledgerflow.plans.alerts import BUY_LATENESS, Z_THRESHOLD, alerts_from_scores, qualifying, score_buys
 from ledgerflow.schemas import TRADES
-from ledgerflow.sources import files
 from ledgerflow.sources.decode import decode_feed
 from ledgerflow.streaming import sinks
 
+# Kept baselines are folded into one table after so many micro-batches.
+COMPACT_EVERY = 100
+
 
 def _interval(delta: dt.timedelta) -> str:
     return f"{int(delta.total_seconds())} seconds"
@@ -35,55 +38,85 @@ def feed_files(feed_path: str) -> str:
     return os.path.join(feed_path, "*", "part-*")
 
 
-def first_fresh_baselines(stats: DataFrame, now=None, min_transactions: int = MIN_TRANSACTIONS,
-                          freshness: dt.timedelta = FRESHNESS) -> DataFrame:
-    """Per account, the first baseline that qualifies on arrival; baselines
-    later than the watermark are dropped.  ``now`` defaults to the
-    micro-batch clock."""
-    clock = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
-    fresh = stats.withWatermark("last_updated", _interval(freshness)).where(
-        (F.col("transactions_count") > min_transactions)
-        & (F.col("last_updated") > clock - F.lit(freshness))
+def keep_first_baselines(stats: DataFrame, path: str, batch_id: int, now: dt.datetime) -> DataFrame:
+    """Add the baselines of one micro-batch to the kept ones under ``path``
+    and return all kept baselines.
+
+    Of several qualifying baselines of an account in one micro-batch the
+    earliest is kept; an account that has one already keeps it.
+    """
+    spark = stats.sparkSession
+    values = F.struct("last_updated", "transactions_count", "mean_total", "stddev_total")
+    first = (
+        qualifying(stats.where(F.col("account_id").isNotNull()), now)
+        .groupBy("account_id").agg(F.min(values).alias("first")).select("account_id", "first.*")
     )
-    return fresh.dropDuplicates(["account_id"])
+    if sinks.committed_ids(spark, path):
+        first = first.join(sinks.read_changelog(spark, path, ["account_id"]), "account_id", "left_anti")
+    sinks.write_batch(first, path, batch_id)
+    if batch_id and batch_id % COMPACT_EVERY == 0:
+        sinks.compact_changelog(spark, path, ["account_id"], upto=batch_id)
+    return sinks.read_changelog(spark, path, ["account_id"])
 
 
-def alert_stream(trades_raw: DataFrame, stats: DataFrame, now=None, threshold: float = Z_THRESHOLD,
-                 lateness: dt.timedelta = BUY_LATENESS) -> DataFrame:
-    """Alerts from a raw trade stream and a baseline stream (append mode)."""
-    buys = (
-        decode_feed(trades_raw, TRADES, ["account_id", "transaction_code", "total"])
-        .withWatermark("event_time", _interval(lateness))
-        .where(F.col("transaction_code") == "buy")
-    )
-    base = first_fresh_baselines(stats, now).select(
-        F.col("account_id").alias("_b_account"), "mean_total", "stddev_total", "last_updated"
-    )
-    joined = buys.join(
-        base,
-        (buys["account_id"] == base["_b_account"]) & (buys["event_time"] > base["last_updated"]),
-        "inner",
-    )
-    scored = joined.withColumn("z_score", z_score("total", "mean_total", "stddev_total"))
-    return scored.where(F.col("z_score") >= threshold).select(
-        "account_id", "total", "z_score", format_alert_time("event_time").alias("transaction_time")
-    )
+def start_first_baselines(stats: DataFrame, path: str, checkpoint: str, clock: Callable[[], dt.datetime],
+                          available_now: bool = False) -> StreamingQuery:
+    """Keep each account's first qualifying baseline of a statistics stream under ``path``."""
 
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        keep_first_baselines(batch, path, batch_id, clock())
 
-def start_alerts(spark: SparkSession, trades_raw: DataFrame, feed_path: str, sink_path: str,
-                 checkpoint: str, now=None, available_now: bool = False,
-                 feed_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the detector: stats feed files plus raw trades, alerts appended
-    once each to Parquet files under ``sink_path``.  ``feed_files_per_trigger``
-    bounds how many feed files one micro-batch takes."""
-    stats = files.stream_stats_feed(spark, feed_files(feed_path), feed_files_per_trigger)
-    alerts = alert_stream(trades_raw, stats, now)
-    writer = alerts.writeStream.queryName("high_risk_accounts").outputMode("append").format("parquet").option(
-        "checkpointLocation", checkpoint
+    writer = stats.writeStream.queryName("first_baselines").option("checkpointLocation", checkpoint).foreachBatch(keep)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def _newest_micros(trades: DataFrame) -> int | None:
+    return trades.agg(F.max(F.unix_micros("event_time"))).first()[0]
+
+
+def start_alerts(trades_raw: DataFrame, stats: DataFrame, sink_path: str, checkpoint: str,
+                 clock: Callable[[], dt.datetime], available_now: bool = False, threshold: float = Z_THRESHOLD,
+                 lateness: dt.timedelta = BUY_LATENESS) -> StreamingQuery:
+    """Start the detector on a raw trade stream and a stream of typed
+    baselines, from files or a topic; alerts go to ``sink_path``, once each.
+
+    Each micro-batch joins its buys to the kept baselines as a batch join,
+    so adaptive execution can split a very active account.  Kept baselines
+    and waiting buys lie beside the checkpoint.
+    """
+    trades = decode_feed(trades_raw, TRADES, ["account_id", "transaction_code", "total"]).where("event_time IS NOT NULL")
+    both = trades.select(F.struct("account_id", "transaction_code", "total", "event_time").alias("trade")).unionByName(
+        stats.select(F.struct(*stats.columns).alias("baseline")), allowMissingColumns=True
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(sink_path)
+    kept, waiting = (os.path.join(checkpoint, "detector", name) for name in ("baselines", "waiting"))
+    behind = int(lateness.total_seconds() * 1_000_000)
+
+    def detect(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.persist()
+        new = batch.where("trade IS NOT NULL").select("trade.*")
+        baselines = keep_first_baselines(batch.where("baseline IS NOT NULL").select("baseline.*"), kept, batch_id, clock())
+        buys = new.where((F.col("transaction_code") == "buy") & F.col("account_id").isNotNull())
+        earlier = sinks.read_one(spark, waiting, batch_id - 1)
+        mark = _newest_micros(earlier) if earlier is not None else None
+        if mark is not None:
+            buys = buys.where(F.unix_micros("event_time") >= mark - behind)
+        if earlier is not None:
+            buys = buys.unionByName(earlier)
+        sinks.write_batch(alerts_from_scores(score_buys(buys, baselines), threshold), sink_path, batch_id)
+
+        newest = max((m for m in (mark, _newest_micros(new)) if m is not None), default=None)
+        open_buys = buys.join(baselines.select("account_id"), "account_id", "left_anti").where(F.col("account_id").isNotNull())
+        if newest is not None:
+            # A row without an account carries the newest event time on.
+            newest_row = spark.range(1).select(F.timestamp_micros(F.lit(newest)).alias("event_time"))
+            open_buys = open_buys.where(F.unix_micros("event_time") >= newest - behind).unionByName(
+                newest_row, allowMissingColumns=True)
+        sinks.write_batch(open_buys, waiting, batch_id)
+        batch.unpersist()
+
+    writer = both.writeStream.queryName("high_risk_accounts").option("checkpointLocation", checkpoint).foreachBatch(detect)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def watermarked_symbol_counts(trades_raw: DataFrame, window_seconds: int = 300,

@@ -16,14 +16,16 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators.ranking import top_k
 from ledgerflow.plans import alerts, cash_flow, demographics, event_counts, products, publish, symbols
 from ledgerflow.schemas import ACCOUNTS, CUSTOMERS, TRADES, Collection
-from ledgerflow.sources.decode import decode_feed
+from ledgerflow.sources import kafka
+from ledgerflow.sources.decode import decode_feed, decode_stats_feed
+from ledgerflow.streaming import alerts as stream_alerts
 from ledgerflow.streaming import sinks
 
 Clock = Callable[[], dt.datetime]
@@ -42,11 +44,12 @@ class Operation:
     fields: tuple[str, ...] | None
     starting: str
     mode: str
-    transform: Callable[[DataFrame, dt.datetime], DataFrame]
+    transform: Callable[[DataFrame, dt.datetime | Column], DataFrame] | None
     trigger_seconds: float = 0.0
     finish: Callable[[DataFrame, dt.datetime], DataFrame] | None = None
     key: tuple[str, ...] = ()
     publishes: str | None = None
+    reads_baselines: bool = False
     description: str = field(default="", compare=False)
 
 
@@ -91,10 +94,34 @@ OPERATIONS: dict[str, Operation] = {
         Operation("transaction_stats", TRADES, ("account_id", "total"), "earliest", "update",
                   lambda df, now: alerts.transaction_stats(df), trigger_seconds=60.0,
                   key=("account_id",), publishes="account_id"),
+        Operation("high_risk_accounts", TRADES, ("account_id", "transaction_code", "total"), "latest", "append",
+                  None, reads_baselines=True),
     ]
 }
 
 
+def kafka_feed(spark: SparkSession, op: Operation | str, bootstrap_servers: str,
+               extra: dict[str, str] | None = None) -> DataFrame:
+    """An operation's feed topic as a raw stream, from the operation's start offset."""
+    op = OPERATIONS[op] if isinstance(op, str) else op
+    topic = kafka.feed_topic(op.collection.name)
+    return kafka.subscribe_feed_topic(spark, kafka.source_options(bootstrap_servers, topic, op.starting, extra))
+
+
+def kafka_baselines(spark: SparkSession, bootstrap_servers: str, extra: dict[str, str] | None = None) -> DataFrame:
+    """Typed baselines from the topic that the statistics operation publishes."""
+    options = kafka.source_options(bootstrap_servers, kafka.result_topic("transaction_stats"), "earliest", extra)
+    return decode_stats_feed(kafka.subscribe_feed_topic(spark, options))
+
+
+def _result(op: Operation, raw: DataFrame, clock: Clock) -> DataFrame:
+    """The operation's result as a stream.  With the wall clock, its date is that of each micro-batch."""
+    if op.transform is None:
+        raise ValueError(f"{op.name} reads baselines too; run it with start()")
+    now = F.current_timestamp() if clock is wall_clock else clock()
+    return op.transform(decode_feed(raw, op.collection, list(op.fields) if op.fields is not None else None), now)
+
+
 def _trigger(writer, trigger_seconds: float, available_now: bool):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -111,6 +138,7 @@ def start(
     clock: Clock = wall_clock,
     available_now: bool = False,
     feed_path: str | None = None,
+    baselines: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start one operation on a raw streaming source.
 
@@ -118,20 +146,26 @@ def start(
     changelog keyed by ``op.key``, append mode the new rows; each
     micro-batch goes to its own folder, written once per batch id.  An
     operation that ``publishes`` also writes its changed rows as keyed flat
-    JSON messages under ``feed_path``.
+    JSON messages under ``feed_path``.  One that ``reads_baselines`` needs
+    their stream as ``baselines``.
     """
     if isinstance(op, str):
         op = OPERATIONS[op]
-    started_at = clock()
-    decoded = decode_feed(raw, op.collection, list(op.fields) if op.fields is not None else None)
-    result = op.transform(decoded, started_at)
+    if op.reads_baselines:
+        if baselines is None:
+            raise ValueError(f"{op.name} needs a stream of baselines")
+        return stream_alerts.start_alerts(raw, baselines, sink_path, checkpoint, clock, available_now)
+    result = _result(op, raw, clock)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = op.finish(batch, clock()) if op.finish else batch
+        if not (op.publishes and feed_path):
+            sinks.write_batch(out, sink_path, batch_id)
+            return
+        batch.persist()
         sinks.write_batch(out, sink_path, batch_id)
-        if op.publishes and feed_path:
-            messages = publish.encode_messages(batch, op.publishes)
-            sinks.write_value_batch(messages, feed_path, batch_id)
+        sinks.write_value_batch(publish.encode_messages(batch, op.publishes), feed_path, batch_id)
+        batch.unpersist()
 
     writer = (
         result.writeStream.queryName(op.name)
@@ -159,8 +193,7 @@ def start_console(op: Operation | str, raw: DataFrame, checkpoint: str, clock: C
     for watching a feed by hand."""
     if isinstance(op, str):
         op = OPERATIONS[op]
-    decoded = decode_feed(raw, op.collection, list(op.fields) if op.fields is not None else None)
-    result = op.transform(decoded, clock())
+    result = _result(op, raw, clock)
 
     def show(batch: DataFrame, batch_id: int) -> None:
         out = op.finish(batch, clock()) if op.finish else batch
@@ -182,8 +215,7 @@ def start_kafka_publish(op: Operation | str, raw: DataFrame, key: str, kafka_opt
     """
     if isinstance(op, str):
         op = OPERATIONS[op]
-    decoded = decode_feed(raw, op.collection, list(op.fields) if op.fields is not None else None)
-    result = op.transform(decoded, clock())
+    result = _result(op, raw, clock)
 
     def send(batch: DataFrame, batch_id: int) -> None:
         out = op.finish(batch, clock()) if op.finish else batch

@@ -52,13 +52,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
         writer.parquet(folder)
 
 
-def write_message_batch(messages: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch of ``key``/``value`` messages as JSON lines."""
-    writer, folder = _writer(messages.select("key", "value"), path, batch_id)
-    if writer is not None:
-        writer.json(folder)
-
-
 def write_value_batch(messages: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch of message values, one flat JSON text per line."""
     writer, folder = _writer(messages.select("value"), path, batch_id)
@@ -101,6 +94,12 @@ def read_earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | N
     return _read_batches(spark, path, ids) if ids else None
 
 
+def read_one(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """Rows that one micro-batch has committed; None if it has not."""
+    folder = _batch_path(path, batch_id)
+    return spark.read.parquet(folder) if _committed(spark, folder) else None
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The newest committed complete-mode snapshot of a snapshot table."""
     ids = committed_ids(spark, path)

@@ -70,7 +70,7 @@ def test_every_named_operation_is_bound(spark):
     assert set(operations.OPERATIONS) == {
         "customers_count", "transactions_count", "accounts_count", "price_at_an_instant",
         "product_relative_reach", "net_wealth", "trending_list_of_products", "trending_list_of_symbols",
-        "age_demographic", "transaction_stats",
+        "age_demographic", "transaction_stats", "high_risk_accounts",
     }
     assert operations.OPERATIONS["transaction_stats"].trigger_seconds == 60.0
     assert operations.OPERATIONS["net_wealth"].mode == "update"

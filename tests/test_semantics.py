@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.columns import age_band, age_years, event_time_from_millis
 from ledgerflow.plans import alerts, cash_flow, demographics, event_counts, products, symbols
 from ledgerflow.sources.decode import decode_accounts, decode_customers, decode_trades
-from tests.events import T0, event, feed, ms, trade
+from tests.events import T0, event, feed, ms, oid, trade
 
 ACC = "mongodb.oltp.accounts"
 CUS = "mongodb.oltp.customers"
@@ -203,3 +203,15 @@ def test_deviation_of_large_nearly_equal_totals(spark):
     rows = alerts.running_transaction_stats(decode_trades(feed(spark, values))).orderBy("kafka_offset").collect()
     assert rows[-1].stddev_total == pytest.approx(0.0129099, rel=1e-4)
     assert rows[-1].mean_total == pytest.approx(1000000.025)
+
+
+def test_amounts_beyond_32_bits_are_judged_and_deleted_documents_keep_their_last_text(spark):
+    from ledgerflow.plans import documents, quality
+    from ledgerflow.schemas import TRADES
+    from ledgerflow.sources.decode import decode_feed
+
+    big = decode_feed(feed(spark, [trade("1", 1.0, amount=3_000_000_000, price=2.0)]), TRADES)
+    assert [(r["amount"], r["diff"]) for r in quality.total_mismatch_records(big).collect()] == [(3_000_000_000, 1.0 - 6e9)]
+    changes = decode_feed(feed(spark, [trade("1", 1.0, doc_num=901), trade("2", 2.0, doc_num=902),
+                                       event("transactions", None, ms(T0) + 60_000, op="delete", doc_num=901)]), TRADES)
+    assert [r["doc_id"] for r in documents.deleted_ids(changes).collect()] == [oid(901)]

@@ -108,28 +108,41 @@ def test_watermark_drops_trades_behind_it(spark, tmp_path):
     assert out[(dt.datetime(2024, 1, 1, 0, 20), "t")] == 2
 
 
-def test_alert_stream_keeps_first_qualifying_baseline(spark, tmp_path):
-    feed_dir = tmp_path / "feed"
-    baselines = [
-        {"account_id": "a", "transactions_count": 5, "mean_total": 10.0, "stddev_total": 1.0,
-         "last_updated": "2024-01-01T00:10:00.000000Z"},
-        {"account_id": "a", "transactions_count": 6, "mean_total": 1000.0, "stddev_total": 1.0,
-         "last_updated": "2024-01-01T00:11:00.000000Z"},
-    ]
-    for i, b in enumerate(baselines):
-        d = feed_dir / f"batch_id={i}"
-        d.mkdir(parents=True)
-        (d / "part-00000.txt").write_text(json.dumps(b) + "\n")
-    src = str(tmp_path / "trades")
-    _write_files(spark, src, [[trade("a", 20.0, "buy", at=T0 + dt.timedelta(minutes=12))]])
-    raw = parquet_feed_stream(spark, os.path.join(src, "*", "*.parquet"))
-    sink = str(tmp_path / "alerts")
-    now = dt.datetime(2024, 1, 1, 0, 12, tzinfo=dt.timezone.utc)
-    q = stream_alerts.start_alerts(spark, raw, str(feed_dir), sink, str(tmp_path / "ckpt"), now=now,
-                                   available_now=True, feed_files_per_trigger=1)
-    q.awaitTermination()
-    out = spark.read.parquet(sink).collect()
-    assert [(r["account_id"], r["total"], r["z_score"]) for r in out] == [("a", 20.0, 10.0)]
+def test_alert_stream_keeps_the_first_baseline_and_waits_for_it(spark, tmp_path):
+    from ledgerflow.sources import files
+    from ledgerflow.streaming import sinks
+
+    def baseline(account, count, mean, minute):
+        return {"account_id": account, "transactions_count": count, "mean_total": mean, "stddev_total": 1.0,
+                "last_updated": f"2024-01-01T00:{minute:02d}:00.000000Z"}
+
+    def at(minutes):
+        return T0 + dt.timedelta(minutes=minutes)
+
+    feed_dir, src = tmp_path / "feed", str(tmp_path / "trades")
+    sink, ckpt = str(tmp_path / "alerts"), str(tmp_path / "ckpt")
+
+    def run(number, baselines, trades):
+        folder = feed_dir / f"batch_id={number}"
+        folder.mkdir(parents=True)
+        (folder / "part-00000.txt").write_text("".join(json.dumps(b) + "\n" for b in baselines))
+        feed(spark, trades).coalesce(1).write.parquet(os.path.join(src, str(number)))
+        operations.start(
+            "high_risk_accounts", parquet_feed_stream(spark, os.path.join(src, "*", "*.parquet")), sink, ckpt,
+            clock=lambda: at(12), available_now=True,
+            baselines=files.stream_stats_feed(spark, stream_alerts.feed_files(str(feed_dir))),
+        ).awaitTermination()
+        return sorted((r["account_id"], r["total"], r["z_score"]) for r in sinks.read_appended(spark, sink).collect())
+
+    # Three baselines of one account at once: the earliest with enough history counts.
+    first = run(0, [baseline("a", 7, 2000.0, 11), baseline("a", 5, 10.0, 10), baseline("a", 3, 0.0, 9)],
+                [trade("a", 20.0, at=at(12)), trade("a", 30.0, at=at(10)), trade("a", 40.0, "sell", at=at(12)),
+                 trade("b", 50.0, at=at(12)), trade("b", 60.0, at=at(6))])
+    assert first == [("a", 20.0, 10.0)]
+    # A restart repeats nothing; the buy of b that waited is scored, the one that fell behind is not.
+    second = run(1, [baseline("b", 9, 40.0, 5), baseline("a", 9, 0.0, 11)],
+                 [trade("a", 11.0, at=at(13)), trade("a", 15.0, at=at(13)), trade("b", 70.0, at=at(6))])
+    assert second == [("a", 15.0, 5.0), ("a", 20.0, 10.0), ("b", 50.0, 10.0)]
 
 
 def test_landing_and_quarantine_partition_the_records(spark, odd_dir):
