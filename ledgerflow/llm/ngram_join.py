@@ -10,7 +10,9 @@ before two sets are compared in full.
 Shingles found in the prefixes of several different sets bring those sets
 together in groups.  A group only needs links that connect what is not yet
 connected, so a large group of near copies costs little more than its size,
-and groups are cut into tiles of bounded size that work on their own.
+and groups are cut into tiles of bounded size that work on their own.  A set
+leaves the groups in which it has so little in common with the others that
+any partner must also meet it elsewhere.
 Connected components over the links of all groups give the result.  No
 candidate, shingle or pair is dropped on the way.
 """
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import add_columns, map_rows, numbered, pick, written
@@ -167,6 +169,23 @@ def shared_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         carried = [column[starts[-1]] for column in columns]
 
 
+def needed_groups(shared: DataFrame) -> DataFrame:
+    """The groups that each set must stay in to meet every partner: ``leader``, ``node``.
+
+    ``shared`` has the shingles that a set brings to a group (``times``) and
+    the fewest that it shares with any partner (``least``).  A set leaves its
+    weakest groups as long as they hold less than half of ``least`` together.
+    Two partners then leave less than they share, so one group keeps both.
+    """
+    alone = F.col("node") == F.col("leader")
+    partners = shared.where(~alone).groupBy(F.col("leader").alias("of")).agg(F.max("times").alias("most"))
+    common = shared.join(partners, F.col("leader") == F.col("of")).withColumn("times", F.when(alone, F.col("most")).otherwise(F.col("times")))
+    groups_of_set = Window.partitionBy("node")
+    weakest_first = groups_of_set.orderBy("times", "leader").rowsBetween(Window.unboundedPreceding, 0)
+    return (common.select("leader", "node", "least", F.sum("times").over(groups_of_set).alias("all"), F.sum("times").over(weakest_first).alias("left"))
+            .where("all >= least and 2 * left >= least").select("leader", "node"))
+
+
 def links(sets: list[np.ndarray], cells: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect all sets of a group that are connected by similar pairs.
 
@@ -233,9 +252,7 @@ def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     shared = (places.sortWithinPartitions("shingle", "node").mapInArrow(shared_places, "leader long, node long, least long")
               .groupBy("leader", "node").agg(F.count("*").alias("times"), F.min("least").alias("least")))
     shared = written(shared, "shared-shingles")
-    promising = (shared.groupBy("node").agg(F.sum("times").alias("times"), F.min("least").alias("least"))
-                 .where("times >= least").select(F.col("node").alias("promising")))
-    groups = written(shared.join(promising, F.col("node") == F.col("promising"), "left_semi").select("leader", "node"), "groups")
+    groups = written(needed_groups(shared), "groups")
     parts = groups.groupBy(F.col("leader").alias("of")).agg(F.count("*").alias("size")).where("size > 1").select(
         "of", F.ceil(F.col("size") / (TILE // 2)).alias("parts"))
     groups = written(groups.join(parts, F.col("leader") == F.col("of")).select("leader", "node", "parts"), "tiled-groups")

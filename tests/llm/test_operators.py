@@ -107,6 +107,20 @@ def test_similar_documents_equal_brute_force(docs, texts):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == {i: (len(sets[i]), group[i]) for i in texts}
 
 
+def test_partners_meet_in_a_group_that_both_stay_in(spark):
+    rng, least = random.Random(3), 12
+    themes = [rng.sample(range(400), 60) for _ in range(8)]
+    sets = {i: set(rng.sample(themes[i % 8], rng.randrange(15, 50)) + rng.sample(range(400), 15)) for i in range(80)}
+    leader = {s: min(i for i in sets if s in sets[i]) for s in range(400) if any(s in found for found in sets.values())}
+    times = collections.Counter((leader[s], i) for i in sets for s in sets[i])
+    shared = spark.createDataFrame([(*pair, n, least) for pair, n in times.items()], "leader long, node long, times long, least long")
+    groups = collections.defaultdict(set)
+    for row in ngram_join.needed_groups(shared).collect():
+        groups[row["node"]].add(row["leader"])
+    assert 0 < sum(map(len, groups.values())) < len(times)
+    assert all(groups[a] & groups[b] for a in sets for b in range(a) if len(sets[a] & sets[b]) >= least)
+
+
 def test_mix_meets_its_targets_within_the_cap(docs):
     rows = mixing.mix(docs, mixing.cycled_weight((1, 2, 3))).collect()
     sources = collections.defaultdict(list)
