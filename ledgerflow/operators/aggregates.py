@@ -35,9 +35,3 @@ def moments(
         F.stddev_samp(value).alias("stddev_total"),
         F.max(time).alias("last_updated"),
     )
-
-
-def explode_values(df: DataFrame, array_col: str, name: str, keep: list[str] | None = None) -> DataFrame:
-    """One row per array element; NULL and empty arrays give no rows and
-    repeated elements are kept."""
-    return df.select(*(keep or []), F.explode(F.col(array_col)).alias(name))

@@ -6,12 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def window_bounds(ts: str | Column, seconds: int) -> list[Column]:
-    """``window_start`` and ``window_end`` columns of a tumbling window."""
-    w = F.window(ts, f"{seconds} seconds")
-    return [w.start.alias("window_start"), w.end.alias("window_end")]
-
-
 def in_window_containing(ts: str | Column, now, seconds: int) -> Column:
     """True for times in the window that contains ``now``: start <= now < end.
     Without ``now`` it is the window of the clock."""

@@ -44,16 +44,6 @@ def stream_json_lines(spark: SparkSession, path: str, files_per_trigger: int = 1
     return spark.readStream.format("text").option("maxFilesPerTrigger", files_per_trigger).load(path)
 
 
-def write_stats_feed(stats: DataFrame, path: str) -> None:
-    """Write statistics rows as flat JSON lines (ISO-8601 timestamps)."""
-    stats.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
-
-
-def read_stats_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Typed baseline rows from a folder of flat statistics JSON lines."""
-    return spark.read.schema(STATS_SCHEMA).option("mode", "PERMISSIVE").json(path)
-
-
 def stream_stats_feed(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Typed baseline rows from a statistics feed folder, as a file stream."""
     reader = spark.readStream.schema(STATS_SCHEMA).option("mode", "PERMISSIVE")
