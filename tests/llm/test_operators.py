@@ -177,6 +177,19 @@ def test_classifier_keeps_good_text_and_rejects_garbled_text(spark):
     assert not any(found[i]["kept"] for i in range(300, 340))
 
 
+def test_languages_with_few_trusted_documents_keep_their_good_text(spark):
+    rng = random.Random(4)
+    apart = [r["id"] for r in spark.range(1000, 2000).where(quality.held_out("id")).collect()]
+    rows, trusted = [(i, sentence(rng, 150), "en", "s") for i in range(900)], list(range(900))
+    for n in (1, 2, 3):
+        ids = [apart.pop() for _ in range(40)]
+        rows += [(i, sentence(rng, 150).replace("w", f"{n}w"), f"rare{n}", "s") for i in ids]
+        trusted += ids[:n]
+    found = quality.score_documents(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([(i,) for i in trusted], "doc_id long"))
+    kept = collections.Counter(r["lang"] for r in found.where("kept").collect())
+    assert min(kept[f"rare{n}"] for n in (1, 2, 3)) >= 39
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in (exact_dedup.mark_copies(none), line_dedup.drop_repeated_lines(none), ngram_join.similar_documents(none),
