@@ -1,9 +1,9 @@
 """Chat formatting: any known record layout to canonical turns to training text.
 
-Conversations come in many layouts.  The nested field paths of a record,
-without values and types, are hashed to a fingerprint, and the fingerprint
-selects a declarative mapping to canonical turns (role, text).  All of it is
-built-in column functions.
+Conversations come in many layouts.  The nested field paths of a record that
+any mapping reads, without values and types, are hashed to a fingerprint, and
+the fingerprint selects a declarative mapping to canonical turns (role, text).
+All of it is built-in column functions.
 
 In the formatted text a turn is ``### role: text</turn>`` and a line break.
 Backslashes and the two control strings are escaped inside texts, so a text
@@ -12,6 +12,8 @@ can hold anything, control strings included, and is read back unchanged.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,11 +41,20 @@ def paired(*fields: tuple[str, tuple[str, ...]]):
     return turns
 
 
+def single(role: str, text: str):
+    """Mapping of a record that is one turn."""
+    def turns(record: Column) -> Column:
+        return F.array(F.struct(F.try_variant_get(record, f"$.{role}", "string").alias("role"),
+                                F.try_variant_get(record, f"$.{text}", "string").alias("text")))
+    return turns
+
+
 # An example record of each layout and its mapping.
 LAYOUTS = (
     ('{"messages": [{"role": "", "content": ""}]}', listed("messages", "role", "content")),
     ('{"conversations": [{"from": "", "value": ""}]}', listed("conversations", "from", "value")),
     ('{"turns": [{"role": "", "text": ""}]}', listed("turns", "role", "text")),
+    ('{"role": "", "text": ""}', single("role", "text")),
     ('{"prompt": "", "response": ""}', paired(("user", ("prompt",)), ("assistant", ("response",)))),
     ('{"prompt": "", "completion": ""}', paired(("user", ("prompt",)), ("assistant", ("completion",)))),
     ('{"instruction": "", "output": ""}', paired(("user", ("instruction",)), ("assistant", ("output",)))),
@@ -52,19 +63,39 @@ LAYOUTS = (
 )
 
 
+def field_paths(example: str) -> list[tuple[str, ...]]:
+    """Fields of an example record: (field,), or (list, field) for those of a list's elements."""
+    return [(name, inner) if isinstance(value, list) else (name,)
+            for name, value in json.loads(example).items() for inner in (value[0] if isinstance(value, list) else ("",))]
+
+
+PATHS = sorted({path for example, _ in LAYOUTS for path in field_paths(example)})
+
+
 def fingerprint(record: Column) -> Column:
-    """Hash of the nested field paths of a variant value; values and scalar types don't matter."""
-    paths = F.regexp_replace(F.schema_of_variant(record), r": (?!ARRAY|OBJECT)\w+(\(\d+, ?\d+\))?", "")
-    return F.xxhash64(paths)
+    """Hash of the field paths in a variant value that mappings read; other fields, values and scalar types don't matter."""
+    def holds(value: Column, name: str) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get(value, f"$.{name}", "variant"))
+        return F.coalesce(~kind.rlike("^(ARRAY|OBJECT)"), F.lit(False))
+
+    def found(path: tuple[str, ...]) -> Column:
+        if len(path) == 1:
+            return holds(record, path[0])
+        return F.exists(F.try_variant_get(record, f"$.{path[0]}", "array<variant>"), lambda e: holds(e, path[1]))
+
+    return F.xxhash64(F.concat_ws(" ", *(F.when(found(path), ".".join(path)) for path in PATHS)))
 
 
 def canonical_turns(record: Column) -> Column:
     """Turns (array of role and text) of a variant record; null for an unknown layout."""
-    kind, turns = fingerprint(record), None
-    for example, mapping in LAYOUTS:
-        known = kind == fingerprint(F.parse_json(F.lit(example)))
-        turns = F.when(known, mapping(record)) if turns is None else turns.when(known, mapping(record))
-    return turns
+    def mapped(kind: Column) -> Column:
+        turns = F
+        for example, mapping in LAYOUTS:
+            known = F.xxhash64(F.lit(" ".join(map(".".join, sorted(field_paths(example))))))
+            turns = turns.when(kind == known, mapping(record))
+        return turns
+
+    return F.transform(F.array(fingerprint(record)), mapped)[0]
 
 
 def coded(text: Column, codes) -> Column:
@@ -126,10 +157,14 @@ def format_rows(rows: DataFrame) -> DataFrame:
     order of ``turn`` (null first; equal numbers by role, then text); null
     roles and texts count as empty, repeated rows are turns of their own,
     and a null ``conv_id`` is one conversation.  Further columns are ignored.
+    Each row is a record of its own, so a conversation may be longer than a
+    variant value can be.
     """
-    turns = F.transform(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))),
+    said = rows.select("conv_id", "turn", F.to_variant_object(F.struct("role", "text")).alias("record"))
+    said = said.select("conv_id", "turn", F.explode(canonical_turns(F.col("record"))).alias("said"))
+    turns = F.transform(F.sort_array(F.collect_list(F.struct("turn", "said.role", "said.text"))),
                         lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
-    formatted = rows.groupBy("conv_id").agg(format_turns(turns).alias("formatted"))
+    formatted = said.groupBy("conv_id").agg(format_turns(turns).alias("formatted"))
     return formatted.withColumn("loss_spans", loss_spans(F.col("formatted")))
 
 

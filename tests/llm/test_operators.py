@@ -144,10 +144,11 @@ def test_chat_text_reads_back_with_control_strings_inside(spark):
 
 def test_layouts_are_told_by_their_fields(spark):
     same = ['{"prompt": "a", "response": "b"}', '{"instruction": "a", "output": "b", "input": null}',
-            '{"messages": [{"role": "user", "content": "a"}, {"role": "assistant", "content": "b"}]}']
+            '{"messages": [{"role": "user", "content": "a"}, {"role": "assistant", "content": "b"}]}',
+            '{"id": 7, "meta": {"role": "x"}, "messages": [{"role": "user", "content": "a", "at": [1]}, {"role": "assistant", "content": "b"}]}']
     found = chat.format_records(spark.createDataFrame([(r,) for r in [*same, '{"other": 1}', "no json"]], "record string")).collect()
-    assert len({r["formatted"] for r in found[:3]}) == 1
-    assert [r["formatted"] for r in found[3:]] == [None, None]
+    assert len({r["formatted"] for r in found[:4]}) == 1 and found[0]["formatted"]
+    assert [r["formatted"] for r in found[4:]] == [None, None]
 
 
 def test_fingerprints_tell_edited_texts_from_others():
