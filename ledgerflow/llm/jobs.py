@@ -12,7 +12,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, exact_dedup, licenses, line_dedup, mixing, ngram_join, quality, token_counts
+from ledgerflow.llm import (
+    alignment,
+    bpe,
+    exact_dedup,
+    licenses,
+    line_dedup,
+    mixing,
+    ngram_join,
+    quality,
+    rule_votes,
+    search,
+    token_counts,
+)
 from ledgerflow.llm.tables import read_table
 
 
@@ -70,3 +82,19 @@ def classify_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, and whether its language's threshold keeps it."""
     trusted = quality.trusted_documents(read_table(spark, tables_dir, "labels"))
     return quality.score_documents(read_table(spark, tables_dir, "documents"), trusted)
+
+
+def search_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.top_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str, bytes_file: str | None = None, pieces_file: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary lie over every document."""
+    return alignment.align_tokenizers(read_table(spark, tables_dir, "documents"), bytes_file or tokenizer_file("byte_bpe_50k.json"),
+                                      pieces_file or tokenizer_file("piece_bpe_32k.model"))
+
+
+def judge_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality rules combined by weak supervision, for every document."""
+    return rule_votes.judge_texts(read_table(spark, tables_dir, "documents"))

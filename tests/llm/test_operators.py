@@ -16,45 +16,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerflow.llm import bpe, chat, exact_dedup, licenses, line_dedup, mixing, ngram_join, quality, syncmers, token_counts
+from tests.llm.samples import SCHEMA, by_id, lower, sentence
 
-SCHEMA = "doc_id long, text string, lang string, source string"
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 
 
-def sentence(rng: random.Random, words: int) -> str:
-    return " ".join(rng.choice(["the", "of", "and", "it"]) if rng.random() < 0.4 else f"w{rng.randrange(5000)}" for _ in range(words))
-
-
-@pytest.fixture(scope="module")
-def texts() -> dict[int, str | None]:
-    """Nulls, empty, odd and long texts, copies, near copies and shared lines."""
-    rng = random.Random(5)
-    found = [None, "", " ", "\n\n", "é 日本 😀\x00", "<|endoftext|> a  b <s>", "one two", "ONE two", "x" * 3000, sentence(rng, 4000)]
-    for i in range(12):
-        words = sentence(rng, 80).split()
-        found += [" ".join(words), " ".join(words).upper()]
-        for _ in range(4):
-            words[rng.randrange(80)] = "changed"
-            found.append(" ".join(words))
-        found.append(f"A line that many texts share, word for word. \n{sentence(rng, 5)}\n a line that MANY texts share, word for word.")
-    return dict(enumerate(found))
-
-
-@pytest.fixture(scope="module")
-def docs(spark, texts):
-    """The texts with an extra column whose name clashes with those that operators add."""
-    rows = [(i, t, "en" if i % 5 else None, f"s{i % 3}" if i % 7 else None) for i, t in texts.items()]
-    return spark.createDataFrame(rows, SCHEMA).withColumn("n_tokens", F.lit("mine")).withColumn("TEXT_", F.lit(1)).repartition(5)
-
-
-def by_id(df) -> dict:
-    return {r["doc_id"]: r for r in df.collect()}
-
-
-def lower(text: str | None) -> str:
-    return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
-
-
 def test_bpe_encodes_like_the_library_and_decodes_to_the_text(docs, texts):
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
     library, found = Tokenizer.from_file(path), by_id(bpe.decode(bpe.encode(docs, path), path))
