@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.jobs.common import events, records
+from ledgerflow.jobs.common import events, materialize, records
 from ledgerflow.jobs.feeds_io import run_folder
-from ledgerflow.plans import documents, landing
+from ledgerflow.plans import archive, documents, enrichment, landing
 from ledgerflow.plans.quality import union_all
 from ledgerflow.schemas import ACCOUNTS, COLLECTIONS, CUSTOMERS, TRADES, lightest_fields
 from ledgerflow.session import use_utc
@@ -118,3 +118,25 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         bad = decoded.where("NOT is_object").dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
         parts.append(landing.quarantine(bad))
     return union_all(parts)
+
+
+def enriched_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live trades with the account terms and owners valid at their time, written once for reuse."""
+    trades = materialize(trade_state(spark, tables_dir))
+    wide = enrichment.enriched_trades(trades, account_history(spark, tables_dir), customer_history(spark, tables_dir))
+    path = run_folder(spark, "enriched-trades")
+    wide.write.parquet(path)
+    return spark.read.schema(wide.schema).parquet(path)
+
+
+def erase_deleted_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A new archive of the customer feed without the data of deleted customers; the old one stays as it is."""
+    use_utc(spark)
+    raw = read_feed(spark, tables_dir, CUSTOMERS)
+    keep = ("topic", "kafka_partition", "kafka_offset", "broker_ts", "msg_key")
+    decoded = decode_feed(raw, CUSTOMERS, lightest_fields(CUSTOMERS), keep=keep, keep_value=True)
+    deleted = documents.deleted_ids(events(spark, tables_dir, CUSTOMERS, lightest_fields(CUSTOMERS)))
+    rewritten = archive.erase_documents(decoded.dropDuplicates(["kafka_partition", "kafka_offset"]), deleted)
+    path = run_folder(spark, "customer-feed-without-deleted")
+    rewritten.write.parquet(path)
+    return spark.read.schema(rewritten.schema).parquet(path)

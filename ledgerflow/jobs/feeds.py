@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.jobs.common import events, materialize, records, resolve_now
-from ledgerflow.plans import alerts, cash_flow, demographics, event_counts, products, symbols
+from ledgerflow.plans import alerts, cash_flow, demographics, event_counts, products, reconciliation, symbols
 from ledgerflow.schemas import ACCOUNTS, CUSTOMERS, TRADES
 
 _TRADE_CORE = ["account_id", "transaction_code", "symbol", "price", "total"]
@@ -47,6 +49,12 @@ def net_wealth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cash_flow.net_wealth(events(spark, tables_dir, TRADES, fields))
 
 
+def net_flow_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each account's net cash flow comes from live trades, repeats and old versions."""
+    trades = events(spark, tables_dir, TRADES, ["account_id", "transaction_code", "total"])
+    return reconciliation.net_flow_reconciliation(materialize(trades, *reconciliation.COLUMNS))
+
+
 def net_wealth_as_of(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Net cash flow per account up to ``as_of`` (default: the replay clock)."""
     as_of = resolve_now(spark, tables_dir, TRADES, as_of)
@@ -69,16 +77,16 @@ def account_running_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trending_list_of_products(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
-    """Top 3 products in the 5-minute window holding ``now``."""
-    now = resolve_now(spark, tables_dir, ACCOUNTS, now)
+    """Top 3 products in the 5-minute window holding ``now`` (default: the clock)."""
+    now = resolve_now(spark, tables_dir, ACCOUNTS, now or dt.datetime.now(dt.timezone.utc))
     return products.trending_list_of_products(
         events(spark, tables_dir, ACCOUNTS, ["_id", "products"]), now
     )
 
 
 def trending_list_of_symbols(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
-    """Top 3 symbols by trades in the 5-minute window holding ``now``."""
-    now = resolve_now(spark, tables_dir, TRADES, now)
+    """Top 3 symbols by trades in the 5-minute window holding ``now`` (default: the clock)."""
+    now = resolve_now(spark, tables_dir, TRADES, now or dt.datetime.now(dt.timezone.utc))
     return symbols.trending_list_of_symbols(
         events(spark, tables_dir, TRADES, ["account_id", "symbol"]), now
     )

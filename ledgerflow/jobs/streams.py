@@ -7,17 +7,21 @@ the available data with a checkpoint, and returns the sink's table.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.jobs.common import resolve_now
 from ledgerflow.jobs.feeds_io import run_folder
 from ledgerflow.schemas import COLLECTIONS, TRADES
-from ledgerflow.sources import files
+from ledgerflow.plans.quality import union_all
+from ledgerflow.sources import files, kafka
 from ledgerflow.session import use_utc
 from ledgerflow.streaming import alerts as stream_alerts
-from ledgerflow.streaming import operations, sinks
+from ledgerflow.streaming import operations, refreshing, sinks
 from ledgerflow.sources.tables import read_feed
 from ledgerflow.streaming.sources import (
     archived_feed_stream,
@@ -27,9 +31,10 @@ from ledgerflow.streaming.sources import (
 )
 
 
-def published_baselines(spark: SparkSession, trades_raw: DataFrame, folder: str) -> DataFrame:
+def published_baselines(spark: SparkSession, trades_raw: DataFrame, folder: str, upto: dt.datetime | None = None) -> DataFrame:
     """Run the statistics operation over a trade stream to its end; returns
-    the baselines it published, as a stream."""
+    the baselines it published, as a stream.  With ``upto``, they are those
+    of that time."""
     feed = os.path.join(folder, "stats-feed")
     operations.start(
         "transaction_stats",
@@ -38,31 +43,91 @@ def published_baselines(spark: SparkSession, trades_raw: DataFrame, folder: str)
         os.path.join(folder, "stats-checkpoint"),
         available_now=True,
         feed_path=feed,
+        upto=upto,
     ).awaitTermination()
     return files.stream_stats_feed(spark, stream_alerts.feed_files(feed))
 
 
+def start_archived(spark: SparkSession, tables_dir: str, name: str, folder: str, now: dt.datetime | None,
+                   max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start a named operation over its archived feed, with sink and checkpoint inside ``folder``.
+
+    An archive is read from its first record and to its end; start offsets
+    and triggers apply to live topics.  ``now`` stands for the clock.  An
+    operation that needs baselines gets those published from the same
+    archive as of that time.
+    """
+    op = operations.OPERATIONS[name]
+    now = now or operations.wall_clock()
+    raw = archived_feed_stream(spark, tables_dir, op.collection, max_files_per_trigger)
+    baselines = published_baselines(spark, raw, folder, now) if op.reads_baselines else None
+    return operations.start(op, raw, os.path.join(folder, "sink"), os.path.join(folder, "checkpoint"), clock=lambda: now,
+                            available_now=True, baselines=baselines)
+
+
 def run_operation_by_name(spark: SparkSession, tables_dir: str, name: str = "net_wealth",
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, now=None) -> DataFrame:
     """Run a named operation from its archived feed to its sink with its
     output mode, then return the sink's current table.
 
-    An archive is read from its first record and to its end; start offsets
-    and triggers apply to live topics.  An operation that needs baselines
-    gets those published from the same archive, judged at the replay clock.
+    Without ``now`` the clock counts, except for alerts, which are judged at
+    the replay clock.
     """
     use_utc(spark)
     op = operations.OPERATIONS[name]
+    if now is not None or op.reads_baselines:
+        now = resolve_now(spark, tables_dir, op.collection, now)
     folder = run_folder(spark, f"op-{name}")
-    raw = archived_feed_stream(spark, tables_dir, op.collection, max_files_per_trigger)
-    sink, ckpt = os.path.join(folder, "sink"), os.path.join(folder, "checkpoint")
-    baselines, clock = None, operations.wall_clock
-    if op.reads_baselines:
-        now = resolve_now(spark, tables_dir, op.collection, None)
-        baselines, clock = published_baselines(spark, raw, folder), lambda: now
-    query = operations.start(op, raw, sink, ckpt, clock=clock, available_now=True, baselines=baselines)
-    query.awaitTermination()
-    return operations.read_result(spark, op, sink)
+    start_archived(spark, tables_dir, name, folder, now, max_files_per_trigger).awaitTermination()
+    return operations.read_result(spark, op, os.path.join(folder, "sink"))
+
+
+def run_all_operations(spark: SparkSession, tables_dir: str, now=None, folder: str | None = None) -> DataFrame:
+    """Run every named operation over its archived feed, each into its own
+    table, and report what it produced.
+
+    All run in one session at the same time, each with its own checkpoint.
+    The first failure stops the others and is raised.  ``now`` (default: the
+    clock) is the same for all.  With a ``folder`` from an earlier run, each
+    operation goes on from its checkpoint.  Its table lies in
+    ``<folder>/<operation>/sink``.  Columns: operation, input_topic,
+    output_topic, output_mode, result_rows.
+    """
+    use_utc(spark)
+    now = operations.wall_clock() if now is None else resolve_now(spark, tables_dir, TRADES, now)
+    folder = folder or run_folder(spark, "all-operations")
+    queries: dict[str, StreamingQuery] = {}
+    try:
+        # Alerts wait for the published statistics, so the others are started first.
+        for name in sorted(operations.OPERATIONS, key=lambda n: operations.OPERATIONS[n].reads_baselines):
+            queries[name] = start_archived(spark, tables_dir, name, os.path.join(folder, name), now)
+        for query in queries.values():
+            query.awaitTermination()
+    finally:
+        for query in queries.values():
+            query.stop()
+    rows = []
+    for name, op in operations.OPERATIONS.items():
+        result = operations.read_result(spark, op, os.path.join(folder, name, "sink"))
+        rows.append(result.agg(F.count("*").alias("result_rows")).select(
+            F.lit(name).alias("operation"), F.lit(op.collection.topic).alias("input_topic"),
+            F.lit(kafka.result_topic(name)).alias("output_topic"), F.lit(op.mode).alias("output_mode"), "result_rows"))
+    return union_all(rows)
+
+
+def refreshing_baseline_alerts(spark: SparkSession, tables_dir: str, slice_seconds: int = 21600) -> DataFrame:
+    """Replay the trade feed in arrival order through the detector that
+    renews baselines every minute; returns the appended alerts.  They don't
+    depend on how the replay is cut, as long as no minute is."""
+    use_utc(spark)
+    folder = run_folder(spark, "refreshing-baselines")
+    replay = os.path.join(folder, "replay")
+    stage_time_slices(read_feed(spark, tables_dir, TRADES), replay, slice_seconds)
+    sink = os.path.join(folder, "alerts")
+    refreshing.start_refreshing_alerts(
+        parquet_feed_stream(spark, sliced_feed_glob(replay), max_files_per_trigger=1), sink, os.path.join(folder, "checkpoint"), available_now=True
+    ).awaitTermination()
+    return sinks.read_appended(spark, sink)
 
 
 def stream_append(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,7 +99,6 @@ def product_pairs(account_state: DataFrame) -> DataFrame:
 
 
 # DuckDB SQL over the archived feed tables stating the same result; the tests compare the two.
-_CLOCK = _v.replay_clock("account_feed")
 _KEYED = f"(SELECT * FROM {_v.ACCOUNTS} WHERE {_v.valid_key('document_id')} AND event_time IS NOT NULL)"
 
 PRODUCT_RELATIVE_REACH_SQL = f"""
@@ -111,7 +110,7 @@ TRENDING_LIST_OF_PRODUCTS_SQL = f"""
 WITH c AS (
   SELECT product, count(*) AS count
   FROM (SELECT unnest(products) AS product FROM {_KEYED}
-        WHERE {_v.in_window_containing('event_time', _CLOCK)} AND products IS NOT NULL)
+        WHERE {_v.in_window_containing('event_time', _v.CLOCK)} AND products IS NOT NULL)
   GROUP BY product)
 SELECT product, count, CAST(row_number() OVER (ORDER BY count DESC, product ASC NULLS LAST) AS INTEGER) AS "index"
 FROM c ORDER BY count DESC, product ASC NULLS LAST LIMIT 3"""

@@ -150,6 +150,10 @@ ACCOUNT_RECORDS = distinct_records(ACCOUNTS)
 CUSTOMER_RECORDS = distinct_records(CUSTOMERS)
 
 
+# The clock, as a UTC timestamp.
+CLOCK = "timezone('UTC', now())"
+
+
 def replay_clock(table: str) -> str:
     """Scalar subquery: midpoint of the feed's broker-arrival span (seconds)."""
     return (

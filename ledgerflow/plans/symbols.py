@@ -234,7 +234,7 @@ SELECT symbol, price, cluster_time AS "clusterTime" FROM {_v.TRADES} WHERE {_v.v
 TRENDING_LIST_OF_SYMBOLS_SQL = f"""
 WITH c AS (
   SELECT symbol, count(*) AS count FROM {_NAMED_TIMED}
-  WHERE {_v.in_window_containing('event_time', _CLOCK)} GROUP BY symbol)
+  WHERE {_v.in_window_containing('event_time', _v.CLOCK)} GROUP BY symbol)
 SELECT symbol, count, CAST(row_number() OVER (ORDER BY count DESC, symbol ASC NULLS LAST) AS INTEGER) AS "index"
 FROM c ORDER BY count DESC, symbol ASC NULLS LAST LIMIT 3"""
 

@@ -76,10 +76,6 @@ RAW_FEED_SCHEMA = StructType(
     ]
 )
 
-# Name of the column that receives the raw text of a record that did not
-# decode cleanly (malformed JSON or a mistyped field).
-MALFORMED_COLUMN = "_malformed"
-
 
 @dataclass(frozen=True)
 class Collection:
@@ -130,6 +126,5 @@ def envelope_schema(collection: Collection, fields: list[str] | None = None) ->
             StructField("documentKey", StructType([StructField("_id", StringType())])),
             StructField("fullDocument", document_schema(collection, fields)),
             StructField("operationType", StringType()),
-            StructField(MALFORMED_COLUMN, StringType()),
         ]
     )

@@ -1,9 +1,11 @@
 """Decode raw change-feed records into typed, flat DataFrames.
 
-One ``from_json`` call parses each record exactly once.  The parse sits
-inside a generator (``inline``), which Catalyst does not push filters
-through; a plain projection would let a later filter on a decoded field
-re-parse the JSON text once per predicate.
+One ``from_json`` call parses each record exactly once and also tells
+whether its text is valid: the text is read as the only element of an array,
+so anything behind the closing brace breaks the array or adds to it.  The
+parse sits inside a generator (``inline``), which Catalyst does not push
+filters through; a plain projection would let a later filter on a decoded
+field re-parse the JSON text once per predicate.
 
 A record "decodes" when its value is one complete JSON object and nothing
 else.  NULL values (tombstones), truncated or otherwise invalid JSON, and
@@ -17,13 +19,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from ledgerflow.functions.columns import doc_id_from_key, event_time_from_millis
 from ledgerflow.schemas import (
     ACCOUNTS,
     CUSTOMERS,
-    MALFORMED_COLUMN,
     STATS_SCHEMA,
     TRADES,
     Collection,
@@ -41,29 +42,22 @@ DOCUMENT_ID = "document_id"
 _NESTED_TEXT = {"tier_and_details"}
 
 # Strict JSON: no single quotes, no NaN or Infinity.
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": MALFORMED_COLUMN}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _as_sent(kind: DataType, name: str = "") -> DataType:
-    """The schema with text fields as variants, which keep the JSON type."""
-    if isinstance(kind, StructType):
-        return StructType([StructField(f.name, _as_sent(f.dataType, f.name)) for f in kind.fields])
-    whole = name == MALFORMED_COLUMN or name in _NESTED_TEXT
-    return VariantType() if isinstance(kind, StringType) and not whole else kind
+def _text(read: Column, path: str) -> Column:
+    """Text of a JSON string, digits of a JSON number, NULL for any other type.
 
-
-def _text(value: Column) -> Column:
-    """Text of a JSON string, digits of a JSON number, NULL for any other type."""
-    kind = F.schema_of_variant(value)
-    scalar = ~kind.startswith("OBJECT") & ~kind.startswith("ARRAY") & (kind != "BOOLEAN")
-    return F.when(scalar, F.try_variant_get(value, "$", "string"))
-
-
-def is_json_object(text: Column) -> Column:
-    """Whether a text is one complete, strictly written JSON object."""
-    probe = F.from_json(text, f"unread string, {MALFORMED_COLUMN} string", _STRICT)
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & alone & probe[MALFORMED_COLUMN].isNull(), F.lit(False))
+    The parser gives booleans, arrays and objects as text too, and large
+    decimals with an exponent, so what looks like one is looked up in the
+    record.  Ids are texts that look like an object, but have a space that
+    the parser never writes.
+    """
+    nested = (read.startswith("{") & ~read.startswith('{"$oid": ')) | read.startswith("[")
+    doubtful = nested | read.isin("true", "false") | (read.contains("E") & read.rlike("^-?[0-9.]+E-?[0-9]+$"))
+    sent = F.try_variant_get(F.try_parse_json("_value"), path, "variant")
+    scalar = ~F.substring(F.schema_of_variant(sent), 1, 3).isin("OBJ", "ARR", "BOO")
+    return F.when(doubtful, F.when(scalar, F.try_variant_get(sent, "$", "string"))).otherwise(read)
 
 
 def _doc_column(name: str) -> str:
@@ -94,39 +88,36 @@ def decode_feed(
     if keep_value:
         present.append("value")
     schema = envelope_schema(collection, fields)
-    if document_as_text:
-        schema = StructType(
-            [StructField("fullDocument", StringType()) if f.name == "fullDocument" else f for f in schema.fields]
-        )
-        doc_fields = []
-    else:
-        doc_fields = [f.name for f in schema["fullDocument"].dataType.fields]
-    sent = _as_sent(schema)
-    if document_as_text:
-        sent = StructType([StructField(f.name, StringType()) if f.name == "fullDocument" else f for f in sent.fields])
-    parsed = F.from_json(F.col("value"), sent, _STRICT)
-    exploded = raw.select(
-        *present, F.col("value").alias("_raw"), F.inline(F.array(parsed))
-    )
+    document = StringType() if document_as_text else schema["fullDocument"].dataType
+    doc_fields = [] if document_as_text else document.fields
+    schema = StructType([StructField(f.name, document if f.name == "fullDocument" else f.dataType) for f in schema.fields])
+    parsed = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), ArrayType(schema), _STRICT)
+    closed = F.rtrim("value", F.lit(" \t\r\n")).endswith("}")
+    exploded = raw.select(*present, F.col("value").alias("_value"), F.inline(F.array(F.struct(parsed.alias("_parsed"), closed.alias("_closed")))))
+    event, doc = F.get("_parsed", F.lit(0)), F.col("_event.fullDocument")
+
     def ok(c: Column) -> Column:
         return F.when(F.col("is_object"), c)
 
-    def field(name: str) -> Column:
-        return _text(doc[name]) if isinstance(sent["fullDocument"].dataType[name].dataType, VariantType) else doc[name]
+    def field(kind: StructField) -> Column:
+        is_text = isinstance(kind.dataType, StringType) and kind.name not in _NESTED_TEXT
+        return _text(doc[kind.name], f"$.fullDocument.{kind.name}") if is_text else doc[kind.name]
 
-    doc, key, time = F.col("fullDocument"), _text(F.col("documentKey._id")), _text(F.col("clusterTime"))
-    staged = exploded.withColumn("is_object", is_json_object(F.col("_raw")))
+    alone = (F.size("_parsed") == 1) & event.isNotNull() & F.col("_closed")
+    staged = exploded.select(
+        *present, "_value", F.coalesce(alone, F.lit(False)).alias("is_object"), event.alias("_event"),
+        _text(event["documentKey"]["_id"], "$.documentKey._id").alias("_key"), _text(event["clusterTime"], "$.clusterTime").alias("_time"))
     return staged.select(
         *present,
         "is_object",
-        ok(_text(F.col("operationType"))).alias("operation_type"),
-        ok(_text(F.col("_id._data"))).alias("event_token"),
-        ok(doc_id_from_key(key)).alias("doc_id"),
-        ok(key).alias("document_key"),
-        ok(time).alias("cluster_time"),
-        ok(event_time_from_millis(time)).alias("event_time"),
+        ok(_text(F.col("_event.operationType"), "$.operationType")).alias("operation_type"),
+        ok(_text(F.col("_event._id._data"), "$._id._data")).alias("event_token"),
+        ok(doc_id_from_key(F.col("_key"))).alias("doc_id"),
+        ok(F.col("_key")).alias("document_key"),
+        ok(F.col("_time")).alias("cluster_time"),
+        ok(event_time_from_millis(F.col("_time"))).alias("event_time"),
         (F.col("is_object") & doc.isNotNull()).alias("has_document"),
-        *[ok(field(n)).alias(_doc_column(n)) for n in doc_fields],
+        *[ok(field(f)).alias(_doc_column(f.name)) for f in doc_fields],
         *([ok(doc).alias("document_json")] if document_as_text else []),
     )
 

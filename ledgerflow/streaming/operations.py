@@ -114,12 +114,13 @@ def kafka_baselines(spark: SparkSession, bootstrap_servers: str, extra: dict[str
     return decode_stats_feed(kafka.subscribe_feed_topic(spark, options))
 
 
-def _result(op: Operation, raw: DataFrame, clock: Clock) -> DataFrame:
-    """The operation's result as a stream.  With the wall clock, its date is that of each micro-batch."""
+def _result(op: Operation, raw: DataFrame, clock: Clock, upto: dt.datetime | None = None) -> DataFrame:
+    """The operation's result as a stream, over events up to a time if one is given.  With the wall clock, its date is that of each micro-batch."""
     if op.transform is None:
         raise ValueError(f"{op.name} reads baselines too; run it with start()")
     now = F.current_timestamp() if clock is wall_clock else clock()
-    return op.transform(decode_feed(raw, op.collection, list(op.fields) if op.fields is not None else None), now)
+    events = decode_feed(raw, op.collection, list(op.fields) if op.fields is not None else None)
+    return op.transform(events if upto is None else events.where(F.col("event_time") <= F.lit(upto)), now)
 
 
 def _trigger(writer, trigger_seconds: float, available_now: bool):
@@ -139,6 +140,7 @@ def start(
     available_now: bool = False,
     feed_path: str | None = None,
     baselines: DataFrame | None = None,
+    upto: dt.datetime | None = None,
 ) -> StreamingQuery:
     """Start one operation on a raw streaming source.
 
@@ -147,7 +149,7 @@ def start(
     micro-batch goes to its own folder, written once per batch id.  An
     operation that ``publishes`` also writes its changed rows as keyed flat
     JSON messages under ``feed_path``.  One that ``reads_baselines`` needs
-    their stream as ``baselines``.
+    their stream as ``baselines``.  With ``upto``, later events don't count.
     """
     if isinstance(op, str):
         op = OPERATIONS[op]
@@ -155,7 +157,7 @@ def start(
         if baselines is None:
             raise ValueError(f"{op.name} needs a stream of baselines")
         return stream_alerts.start_alerts(raw, baselines, sink_path, checkpoint, clock, available_now)
-    result = _result(op, raw, clock)
+    result = _result(op, raw, clock, upto)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = op.finish(batch, clock()) if op.finish else batch
@@ -168,7 +170,7 @@ def start(
         batch.unpersist()
 
     writer = (
-        result.writeStream.queryName(op.name)
+        result.writeStream.queryName(op.name if upto is None else f"{op.name}_as_of")
         .outputMode(op.mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)

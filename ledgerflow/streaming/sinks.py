@@ -94,6 +94,12 @@ def read_earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | N
     return _read_batches(spark, path, ids) if ids else None
 
 
+def read_changelog_before(spark: SparkSession, path: str, key: list[str], batch_id: int) -> DataFrame | None:
+    """The rows of a changelog table as they were before micro-batch ``batch_id``; None without any."""
+    earlier = read_earlier(spark, path, batch_id)
+    return None if earlier is None else _newest_per_key(earlier, key)
+
+
 def read_one(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Rows that one micro-batch has committed; None if it has not."""
     folder = _batch_path(path, batch_id)

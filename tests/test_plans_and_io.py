@@ -7,14 +7,14 @@ import os
 
 import pytest
 
+from ledgerflow.jobs import common, documents, estimates, feeds
 from ledgerflow.jobs import customers as customer_jobs
-from ledgerflow.jobs import estimates, feeds
 from ledgerflow.operators.sql import sql_over_feed
 from ledgerflow.plans import event_counts
 from ledgerflow.sources import files, kafka
-from ledgerflow.sources.decode import decode_customers
+from ledgerflow.sources.decode import decode_customers, decode_trades
 from ledgerflow.sources.tables import read_feed
-from ledgerflow.schemas import CUSTOMERS, collection_for_topic
+from ledgerflow.schemas import CUSTOMERS, TRADES, collection_for_topic
 from ledgerflow.streaming import operations
 
 NOW = dt.datetime(2024, 5, 6, 12, 0, tzinfo=dt.timezone.utc)
@@ -35,11 +35,20 @@ def test_plans_stay_in_the_jvm_without_cross_products(spark, sf0001, job):
         assert bad not in plan
 
 
-def test_decode_parses_each_record_once(spark, sf0001):
-    plan = _plan(feeds.high_risk_accounts(spark, sf0001, NOW))
-    for line in plan.splitlines():
-        if "Filter" in line:
-            assert "from_json" not in line
+def test_each_record_is_parsed_once(spark, sf0001):
+    trades = common.events(spark, sf0001, TRADES).where("account_id = '1' and transaction_code = 'buy' and event_time is not null")
+    for decoded in (trades, feeds.net_wealth(spark, sf0001), documents.trade_current_state(spark, sf0001)):
+        assert decoded._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+def test_text_that_looks_like_another_type_is_told_apart(spark):
+    # Made-up events: fields with a JSON type that isn't the declared one, and texts that only look like it.
+    sent = ['"true"', "true", '"{}"', "{}", '"[1]"', "[1]", "12", "null", '"null"', '" x"']
+    value = '{"_id":{"_data":"t"},"clusterTime":1,"documentKey":{"_id":{"$oid":"%s"}},"fullDocument":{"symbol":%s},"operationType":"insert"}'
+    rows = spark.createDataFrame([(i, value % ("a" * 24, s)) for i, s in enumerate(sent)], "kafka_offset long, value string")
+    found = decode_trades(rows).orderBy("kafka_offset").collect()
+    assert [r["symbol"] for r in found] == ["true", None, "{}", None, "[1]", None, "12", None, "null", " x"]
+    assert {r["doc_id"] for r in found} == {None}  # an object is no text
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf0001):

@@ -6,15 +6,25 @@ from __future__ import annotations
 import pytest
 
 from ledgerflow.jobs import feeds
+from ledgerflow.jobs.common import replay_clock
 from ledgerflow.plans import alerts, cash_flow, demographics, event_counts, products, symbols
 from ledgerflow.jobs import customers as customer_jobs
 from ledgerflow.jobs import documents as document_jobs
 from ledgerflow.jobs import estimates, feeds_io
 from ledgerflow.jobs import quality as quality_jobs
 from ledgerflow.jobs import steps
-from ledgerflow.plans import approx, customers, documents, landing, quality
+from ledgerflow.plans import approx, archive, customers, documents, enrichment, landing, quality, reconciliation
+from ledgerflow.plans import sql_views
+from ledgerflow.schemas import ACCOUNTS, TRADES
 from tests.compare import assert_same_rows
 
+
+def at_replay_clock(job, sql, collection):
+    """A job and its SQL with the middle of the archive in place of the clock, where there are trades to rank."""
+    return (lambda spark, tables: job(spark, tables, replay_clock(spark, tables, collection)),
+            sql.replace(sql_views.CLOCK, sql_views.replay_clock(collection.table)))
+
+
 CASES = {
     "customers_count": (feeds.customers_count, event_counts.CUSTOMERS_COUNT_SQL),
     "transactions_count": (feeds.transactions_count, event_counts.TRANSACTIONS_COUNT_SQL),
@@ -25,8 +35,8 @@ CASES = {
     "net_wealth_as_of": (feeds.net_wealth_as_of, cash_flow.NET_WEALTH_AS_OF_SQL),
     "net_flow_by_symbol": (feeds.net_flow_by_symbol, cash_flow.NET_FLOW_BY_SYMBOL_SQL),
     "account_running_net_flow": (feeds.account_running_net_flow, cash_flow.ACCOUNT_RUNNING_NET_FLOW_SQL),
-    "trending_list_of_products": (feeds.trending_list_of_products, products.TRENDING_LIST_OF_PRODUCTS_SQL),
-    "trending_list_of_symbols": (feeds.trending_list_of_symbols, symbols.TRENDING_LIST_OF_SYMBOLS_SQL),
+    "trending_list_of_products": at_replay_clock(feeds.trending_list_of_products, products.TRENDING_LIST_OF_PRODUCTS_SQL, ACCOUNTS),
+    "trending_list_of_symbols": at_replay_clock(feeds.trending_list_of_symbols, symbols.TRENDING_LIST_OF_SYMBOLS_SQL, TRADES),
     "trending_symbols_by_value": (feeds.trending_symbols_by_value, symbols.TRENDING_SYMBOLS_BY_VALUE_SQL),
     "age_demographic": (feeds.age_demographic, demographics.AGE_DEMOGRAPHIC_SQL),
     "transaction_stats": (feeds.transaction_stats, alerts.TRANSACTION_STATS_SQL),
@@ -64,6 +74,10 @@ CASES.update(
         "land_account_feed": (document_jobs.land_account_feed, landing.LAND_ACCOUNT_FEED_SQL),
         "land_customer_feed": (document_jobs.land_customer_feed, landing.LAND_CUSTOMER_FEED_SQL),
         "quarantine_bad_records": (document_jobs.quarantine_bad_records, landing.QUARANTINE_BAD_RECORDS_SQL),
+        "enriched_trades": (document_jobs.enriched_trades, enrichment.ENRICHED_TRADES_SQL),
+        "erase_deleted_customers": (document_jobs.erase_deleted_customers, archive.ERASE_DELETED_CUSTOMERS_SQL),
+        "net_flow_reconciliation": (feeds.net_flow_reconciliation, reconciliation.NET_FLOW_RECONCILIATION_SQL),
+        "feed_offset_runs": (quality_jobs.feed_offset_runs, archive.FEED_OFFSET_RUNS_SQL),
         "feed_event_counts": (quality_jobs.feed_event_counts, quality.FEED_EVENT_COUNTS_SQL),
         "field_quality_profile": (quality_jobs.field_quality_profile, quality.FIELD_QUALITY_PROFILE_SQL),
         "undeclared_field_counts": (quality_jobs.undeclared_field_counts, quality.UNDECLARED_FIELD_COUNTS_SQL),
