@@ -15,8 +15,9 @@ import functools
 import json
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -61,7 +62,7 @@ class Vocabulary:
         self.parts = {a + b: (a, b) for a, b in self.ranks}
         if len(self.parts) != len(self.ranks):
             raise ValueError(f"{path} forms a token in more than one way")
-        self.longest = max(map(len, self.ids))
+        self.edges: dict[tuple[bytes, int], list[tuple[bytes, int]]] = {}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         by_id = {i: token for token, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
         self.sizes = {i: len(token) for i, token in by_id.items()}
@@ -70,13 +71,16 @@ class Vocabulary:
     def edge(self, token: bytes, side: int) -> list[tuple[bytes, int]]:
         """The symbols that stand at one edge (0 left, 1 right) of a token while
         it is built, each with the rank of the merge that takes it up."""
-        found, until = [], len(self.ranks)
-        while True:
-            found.append((token, until))
-            if token not in self.parts:
-                return found
-            until = self.ranks[self.parts[token]]
-            token = self.parts[token][side]
+        found = self.edges.get((token, side))
+        if found is None:
+            found, part, until = [], token, len(self.ranks)
+            while part in self.parts:
+                found.append((part, until))
+                until = self.ranks[self.parts[part]]
+                part = self.parts[part][side]
+            found.append((part, until))
+            self.edges[token, side] = found
+        return found
 
     def stay_apart(self, before: bytes, token: bytes) -> bool:
         """Whether two neighbouring tokens are encoded as just these two.
@@ -100,6 +104,10 @@ class TrieEncoder:
         self.vocabulary = vocabulary
         self.special = (re.compile("(" + "|".join(map(re.escape, sorted(vocabulary.special, key=len, reverse=True))) + ")")
                         if vocabulary.special else None)
+        self.endings = ahocorasick.Automaton()  # finds the tokens that end at each byte of a word, longest first
+        for token, i in vocabulary.ids.items():
+            self.endings.add_word(token.decode("latin-1"), (i, len(token)))
+        self.endings.make_automaton()
         self.chunks: dict[str, bytes] = {}
         self.follows: dict[int, bool] = {}  # by the ids of two neighbours: whether they stay apart
 
@@ -110,27 +118,27 @@ class TrieEncoder:
         word shares with the one before it is the path still on the stack,
         with the last token of each of its nodes.
         """
-        find, longest, follows = self.vocabulary.ids.get, self.vocabulary.longest, self.follows
+        follows, endings, stay_apart = self.follows, self.endings.iter, self.vocabulary.stay_apart
         sizes, by_id = self.vocabulary.sizes, self.vocabulary.by_id
-        found, path, lasts = {}, b"", [-1]
-        for word, text in sorted([(word.encode(), word) for word in words]):
-            shared = min(len(path), len(word))
-            while word[:shared] != path[:shared]:
-                shared -= 1
-            del lasts[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                for start in range(end - longest if end > longest else 0, end):
-                    token = find(word[start:end])
-                    if token is not None:
-                        if not start:
-                            break
-                        pair = lasts[start] << 32 | token
-                        apart = follows.get(pair)
-                        if apart is None:
-                            apart = follows[pair] = self.vocabulary.stay_apart(by_id[lasts[start]].as_py(), word[start:end])
-                        if apart:
-                            break
+        found, path, lasts = {}, "", [-1]
+        for word, text in sorted([(word.encode().decode("latin-1"), word) for word in words]):  # one character for each byte
+            done = min(len(path), len(word))
+            while word[:done] != path[:done]:
+                done -= 1
+            del lasts[done + 1:]
+            for at, (token, size) in endings(word):
+                if at < done:
+                    continue  # in the shared part, or a longer token ends here
+                start = at + 1 - size
+                if start:
+                    pair = lasts[start] << 32 | token
+                    apart = follows.get(pair)
+                    if apart is None:
+                        apart = follows[pair] = stay_apart(by_id[lasts[start]].as_py(), by_id[token].as_py())
+                    if not apart:
+                        continue
                 lasts.append(token)
+                done = at + 1
             path, tokens, end = word, [], len(word)
             while end:
                 tokens.append(lasts[end])
@@ -144,31 +152,30 @@ class TrieEncoder:
         if len(self.chunks) > CACHED_CHUNKS:
             self.chunks.clear()
             self.follows.clear()
-        cut = [list(self.cut(text)) for text in texts]
+        cut = [self.cut(text) for text in texts]
         chunks = self.chunks
-        fresh = {chunk for text in cut for chunk in text}.difference(chunks)
+        fresh = set().union(*cut).difference(chunks)
         # Letters, with a space before them or not, are one word; the pattern decides on the rest.
         split = {chunk: [chunk] if chunk[chunk[0] == " ":].isalpha() else WORDS.findall(chunk)
                  for chunk in fresh if chunk not in self.vocabulary.special}
         words = self.encode_words({word for parts in split.values() for word in parts})
         for chunk, parts in split.items():
-            chunks[chunk] = b"".join([words[word] for word in parts])
+            chunks[chunk] = words[chunk] if len(parts) == 1 else b"".join([words[word] for word in parts])
         for text, token in self.vocabulary.special.items():
             chunks[text] = array("i", [token]).tobytes()
-        return [b"".join([chunks[chunk] for chunk in text]) for text in cut]
+        return [b"".join(map(chunks.__getitem__, text)) for text in cut]
 
-    def cut(self, text: str) -> Iterator[str]:
+    def cut(self, text: str) -> list[str]:
         """Chunks that no word crosses: special strings, and pieces that begin at a space before a word."""
+        found = []
         for part in self.special.split(text) if self.special else [text]:
             if part in self.vocabulary.special:
-                yield part
+                found.append(part)
             elif UNEVEN_SPACES.search(part):
-                yield from WORDS.findall(part)
+                found += WORDS.findall(part)
             elif part:
-                first, *rest = part.split(" ")
-                if first:
-                    yield first
-                yield from map(" ".__add__, rest)
+                found += part.replace(" ", "\0 ").split("\0") if "\0" not in part else WORDS.findall(part)
+        return found if "" not in found else [chunk for chunk in found if chunk]
 
 
 @functools.lru_cache(maxsize=2)
