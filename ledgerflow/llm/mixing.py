@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import written
+from ledgerflow.llm.tables import numbered, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 HASH_BUCKETS = 4096
@@ -55,24 +55,18 @@ def water_fill(sources: DataFrame, weight: Column, total: Column, max_epochs: fl
     )
 
 
-def mix(df: DataFrame, weight: Column, total: Column | None = None, max_epochs: float = 3.0, seed: int = 17) -> DataFrame:
-    """Adds what the mix takes of each document to ``doc_id``, ``source``, ``text`` and further columns.
+ADDED = ("size", "source_size", "target", "taken")
 
-    New columns: ``size`` (words of the text), ``source_size``, ``target``
-    (words that the source should give), ``taken`` (words that the mix takes
-    of this document, repeats counted).  The taken words of a source add up
-    to its target, up to rounding.  All rows stay, also those of which
-    nothing is taken.  Null text has no words; null sources form one source.
-    Equal rows are treated alike.  Reruns agree.  Input columns with the
-    name of a new column are replaced.
-    """
-    added = ("size", "source_size", "target", "taken")
-    df = df.drop(*added)
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
+
+def planned(df: DataFrame, weight: Column, total: Column | None, max_epochs: float, seed: int) -> DataFrame:
+    """All rows with numbered columns, and what the mix takes of them (``ADDED``)."""
+    rows = numbered(df)
+    key, of, text = (F.col(f"c{df.columns.index(name)}") for name in ("doc_id", "source", "text"))
+    size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    draw = F.xxhash64(F.lit(seed), key, text)
     bucket = F.pmod("mix_draw", F.lit(HASH_BUCKETS))
 
-    drawn = written(df.select("source", size.alias("size"), draw.alias("mix_draw")), "mix-sizes")
+    drawn = written(rows.select(of.alias("source"), size.alias("size"), draw.alias("mix_draw")), "mix-sizes")
     buckets = drawn.groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("words"))
     sources = water_fill(buckets.groupBy("source").agg(F.sum("words").alias("source_size")),
                          weight, over_sources(F.sum("source_size")) if total is None else total, max_epochs)
@@ -86,10 +80,9 @@ def mix(df: DataFrame, weight: Column, total: Column | None = None, max_epochs:
         .agg(F.max(F.when(F.col("earlier") <= F.col("rest"), F.struct("bucket", (F.col("rest") - F.col("earlier")).alias("words")))).alias("cut")),
         "mix-plan",
     )
-    of_source = F.col("source").eqNullSafe(F.col("mix_source"))
     earlier = Window.partitionBy("source").orderBy("mix_draw").rowsBetween(Window.unboundedPreceding, -1)
     at_cut = written(
-        drawn.join(plan, of_source).where(bucket == F.col("cut.bucket"))
+        drawn.join(plan, F.col("source").eqNullSafe(F.col("mix_source"))).where(bucket == F.col("cut.bucket"))
         .groupBy("source", "mix_draw", F.col("cut.words").alias("words")).agg(F.sum("size").alias("size"))
         .withColumn("missing", F.col("words") - F.coalesce(F.sum("size").over(earlier), F.lit(0)))
         .where("missing > 0 and size > 0")
@@ -100,13 +93,28 @@ def mix(df: DataFrame, weight: Column, total: Column | None = None, max_epochs:
     sampled = (F.when(bucket < F.col("cut.bucket"), F.col("size"))
                .when(bucket == F.col("cut.bucket"), F.round(F.col("size") * F.coalesce("share", F.lit(0.0)))).otherwise(0))
     return (
-        df.withColumn("size", size).withColumn("mix_draw", draw)
-        .join(plan, of_source, "left").join(at_cut, F.col("mix_draw") == F.col("cut_draw"), "left")
+        rows.withColumn("size", size).withColumn("mix_draw", draw)
+        .join(plan, of.eqNullSafe(F.col("mix_source")), "left").join(at_cut, F.col("mix_draw") == F.col("cut_draw"), "left")
         .withColumn("taken", (F.col("whole") * F.col("size") + sampled).cast("long"))
-        .select(*df.columns, *added)
+        .select(*rows.columns, *ADDED)
     )
 
 
+def mix(df: DataFrame, weight: Column, total: Column | None = None, max_epochs: float = 3.0, seed: int = 17) -> DataFrame:
+    """Adds what the mix takes of each document to ``doc_id``, ``source``, ``text`` and further columns.
+
+    New columns: ``size`` (words of the text), ``source_size``, ``target``
+    (words that the source should give), ``taken`` (words that the mix takes
+    of this document, repeats counted).  The taken words of a source add up
+    to its target, up to rounding.  All rows stay, also those of which
+    nothing is taken.  Null text has no words; null sources form one source.
+    Equal rows are treated alike.  Reruns agree.  Input columns with the
+    name of a new column are replaced; all others may have any name.
+    """
+    kept = [F.col(f"c{i}").alias(name) for i, name in enumerate(df.columns) if name not in ADDED]
+    return planned(df, weight, total, max_epochs, seed).select(*kept, *ADDED)
+
+
 def mixed_documents(df: DataFrame, weight: Column, total: Column | None = None, max_epochs: float = 3.0,
                     seed: int = 17) -> DataFrame:
     """The documents of the mix with the columns of ``df``: repeated, kept once or left out.
@@ -115,6 +123,5 @@ def mixed_documents(df: DataFrame, weight: Column, total: Column | None = None,
     takes a part is included if that part is at least half of it.
     """
     copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
-    names = df.columns
-    return (mix(df, weight, total, max_epochs, seed)
-            .withColumn("mix_copy", F.explode(F.array_repeat(F.lit(1), copies))).select(*names))
+    rows = planned(df, weight, total, max_epochs, seed).withColumn("copy", F.explode(F.array_repeat(F.lit(1), copies)))
+    return rows.select(*(f"c{i}" for i in range(len(df.columns)))).toDF(*df.columns)
