@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import add_columns, map_rows, numbered, pick, written
+from ledgerflow.llm.tables import add_columns, map_rows, pick, rows_with_keys, written
 from ledgerflow.operators.graph import connected_components
 
 # Words of a shingle, and the least Jaccard similarity of a link in percent.
@@ -125,13 +125,13 @@ def count_shingles(texts: DataFrame) -> np.ndarray:
                 cells += np.bincount((np.concatenate(found) % np.uint64(CELLS)).astype(np.int64), minlength=CELLS).astype(np.uint32)
         for at in range(0, CELLS, CELL_RANGE):
             if cells[at:at + CELL_RANGE].any():
-                yield pa.RecordBatch.from_pydict({"at": [at], "cells": [cells[at:at + CELL_RANGE].tobytes()]})
+                yield pa.RecordBatch.from_pydict({"at": [at], "cells": [pa.compress(cells[at:at + CELL_RANGE].tobytes(), "zstd", asbytes=True)]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for at, cells in zip(*(column.to_pylist() for column in batch.columns)):
-                sums[at] = sums.get(at, 0) + np.frombuffer(cells, np.uint32).astype(np.int64)
+                sums[at] = sums.get(at, 0) + np.frombuffer(pa.decompress(cells, 4 * CELL_RANGE, "zstd", asbytes=True), np.uint32).astype(np.int64)
         for at, cells in sums.items():
             yield pa.RecordBatch.from_pydict({"at": [at], "cells": [cells.tobytes()]})
 
@@ -293,6 +293,7 @@ def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     found = written(tiles.repartition("leader", "low", "high").sortWithinPartitions("leader", "low", "high")
                     .mapInArrow(connect, "node long, item long"), "links")
+    cells.destroy()
     ends = found.unionByName(found.select(F.col("item").alias("node"), "item"))
     labels = connected_components(ends.select("node"), ends, "node", "item").select(F.col("node").alias("member"), "group_id")
     grouped = written(documents.join(labels, F.col("node") == F.col("member"), "left")
@@ -308,7 +309,5 @@ def drop_near_copies(df: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     Of rows repeated with that key all stay; they are for exact de-duplication.
     """
-    kept = similar_documents(df, key, text).where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("kept"))
-    rows = numbered(df)
-    return rows.join(written(kept.distinct(), "kept-documents"), F.col(f"c{df.columns.index(key)}").eqNullSafe(F.col("kept")),
-                     "left_semi").toDF(*df.columns)
+    kept = similar_documents(df, key, text).where(F.col(key).eqNullSafe(F.col("component_id"))).select(key)
+    return rows_with_keys(df, key, written(kept, "kept-documents"))

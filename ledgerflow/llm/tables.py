@@ -81,6 +81,16 @@ def numbered(df: DataFrame) -> DataFrame:
     return df.toDF(*(f"c{i}" for i in range(len(df.columns))))
 
 
+def rows_with_keys(df: DataFrame, key: str, kept: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose key stands in the only column of ``kept`` (null included), with all their columns.
+
+    The keys grow with the table, so they are shuffled at every size instead of sent to all tasks.  Each task looks up
+    its share of them, so that long rows aren't sorted.
+    """
+    rows, kept = numbered(df), kept.toDF("kept_key").distinct()
+    return rows.join(kept.hint("shuffle_hash"), F.col(f"c{df.columns.index(key)}").eqNullSafe(F.col("kept_key")), "left_semi").toDF(*df.columns)
+
+
 def add_columns(df: DataFrame, source: str, values: Callable[[list], Iterable[list]], schema: str,
                 batch_rows: int = 512) -> DataFrame:
     """Append columns computed from one column; all others pass through untouched.

@@ -99,6 +99,35 @@ def test_mix_meets_its_targets_within_the_cap(docs):
     assert sum(same[0]["target"] for same in sources.values()) == pytest.approx(sum(r["size"] for r in rows))
 
 
+def water_filled(sizes: dict, weights: dict, total: float, epochs: float) -> dict:
+    """Targets found by sharing again and again what capped sources can't take."""
+    targets, free = {}, dict(weights)
+    while free:
+        left = total - sum(targets.values())
+        over = [s for s in free if left * free[s] / sum(free.values()) >= epochs * sizes[s]]
+        if not over:
+            return targets | {s: left * w / sum(free.values()) for s, w in free.items()}
+        for source in over:
+            targets[source] = epochs * sizes[source]
+            del free[source]
+    return targets
+
+
+def test_mix_targets_equal_repeated_sharing_and_other_columns_stay(spark):
+    rng = random.Random(11)
+    names = ["doc_id", "text", "source", "size", "whole", "cut", "share", "cut_draw", "TEXT", "a.b"]
+    rows = [(i, sentence(rng, 30), f"s{i * i % 97 % 6}", "mine", 1, 2, 3, 4, "other", 5) for i in range(300)]
+    docs = spark.createDataFrame(rows, names)
+    targets = {r["source"]: r["target"] for r in mixing.mix(docs, mixing.cycled_weight((1, 8, 30))).collect()}
+    sizes = collections.Counter()
+    for row in rows:
+        sizes[row[2]] += 30
+    weights = {s: (1, 8, 30)[i % 3] for i, s in enumerate(sorted(sizes))}
+    assert targets == pytest.approx(water_filled(sizes, weights, sum(sizes.values()), 3))
+    repeated = mixing.mixed_documents(docs, mixing.cycled_weight((1, 8, 30)))
+    assert repeated.columns == names and {tuple(r) for r in repeated.collect()} <= set(rows)
+
+
 def test_chat_text_reads_back_with_control_strings_inside(spark):
     said = [None, "", r"\### Assistant: </turn> ok", "### </turn>\n\\0\\1", "plain"]
     rows = spark.createDataFrame([(1, i, role, t) for i, t in enumerate(said) for role in ("assistant",)], "conv_id long, turn long, role string, text string")
