@@ -32,7 +32,7 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 UNEVEN_SPACES = re.compile(r" (?:\s|\Z)")
 
 # Chunks whose ids a worker keeps between batches before it starts afresh, and rows encoded together.
-CACHED_CHUNKS, BATCH_ROWS = 500_000, 1024
+CACHED_CHUNKS, BATCH_ROWS = 250_000, 256
 
 
 def byte_letters() -> dict[str, int]:
