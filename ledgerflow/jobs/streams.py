@@ -25,8 +25,7 @@ from ledgerflow.streaming import operations, refreshing, sinks
 from ledgerflow.sources.tables import read_feed
 from ledgerflow.streaming.sources import (
     archived_feed_stream,
-    parquet_feed_stream,
-    sliced_feed_glob,
+    sliced_feed_stream,
     stage_time_slices,
 )
 
@@ -121,11 +120,10 @@ def refreshing_baseline_alerts(spark: SparkSession, tables_dir: str, slice_secon
     depend on how the replay is cut, as long as no minute is."""
     use_utc(spark)
     folder = run_folder(spark, "refreshing-baselines")
-    replay = os.path.join(folder, "replay")
-    stage_time_slices(read_feed(spark, tables_dir, TRADES), replay, slice_seconds)
+    slices = stage_time_slices(read_feed(spark, tables_dir, TRADES), os.path.join(folder, "replay"), slice_seconds)
     sink = os.path.join(folder, "alerts")
     refreshing.start_refreshing_alerts(
-        parquet_feed_stream(spark, sliced_feed_glob(replay), max_files_per_trigger=1), sink, os.path.join(folder, "checkpoint"), available_now=True
+        sliced_feed_stream(spark, slices), sink, os.path.join(folder, "checkpoint"), available_now=True
     ).awaitTermination()
     return sinks.read_appended(spark, sink)
 
@@ -151,8 +149,8 @@ def stream_dedup_first(spark: SparkSession, tables_dir: str, now=None, slice_sec
     use_utc(spark)
     now = resolve_now(spark, tables_dir, TRADES, now)
     folder = run_folder(spark, "dedup-first")
-    stage_time_slices(read_feed(spark, tables_dir, TRADES), os.path.join(folder, "replay"), slice_seconds)
-    replay = parquet_feed_stream(spark, sliced_feed_glob(os.path.join(folder, "replay")), max_files_per_trigger=1)
+    slices = stage_time_slices(read_feed(spark, tables_dir, TRADES), os.path.join(folder, "replay"), slice_seconds)
+    replay = sliced_feed_stream(spark, slices)
     kept = os.path.join(folder, "baselines")
     stream_alerts.start_first_baselines(
         published_baselines(spark, replay, folder), kept, os.path.join(folder, "checkpoint"), lambda: now, available_now=True
@@ -191,12 +189,11 @@ def high_risk_accounts_streaming(spark: SparkSession, tables_dir: str, now=None,
     use_utc(spark)
     now = resolve_now(spark, tables_dir, TRADES, now)
     folder = run_folder(spark, "high-risk")
-    stage_time_slices(read_feed(spark, tables_dir, TRADES), os.path.join(folder, "replay"), slice_seconds)
-    replay = sliced_feed_glob(os.path.join(folder, "replay"))
-    baselines = published_baselines(spark, parquet_feed_stream(spark, replay, max_files_per_trigger=1), folder)
+    slices = stage_time_slices(read_feed(spark, tables_dir, TRADES), os.path.join(folder, "replay"), slice_seconds)
+    baselines = published_baselines(spark, sliced_feed_stream(spark, slices), folder)
     sink = os.path.join(folder, "alerts")
     stream_alerts.start_alerts(
-        parquet_feed_stream(spark, replay, max_files_per_trigger=1),
+        sliced_feed_stream(spark, slices),
         baselines,
         sink,
         os.path.join(folder, "alerts-checkpoint"),
@@ -216,10 +213,10 @@ def trending_symbols_streaming_watermarked(spark: SparkSession, tables_dir: str,
     """
     use_utc(spark)
     folder = run_folder(spark, "trending-watermarked")
-    stage_time_slices(read_feed(spark, tables_dir, TRADES), os.path.join(folder, "replay"), slice_seconds)
+    slices = stage_time_slices(read_feed(spark, tables_dir, TRADES), os.path.join(folder, "replay"), slice_seconds)
     sink = os.path.join(folder, "counts")
     query = stream_alerts.start_watermarked_trending(
-        parquet_feed_stream(spark, sliced_feed_glob(os.path.join(folder, "replay")), max_files_per_trigger=1),
+        sliced_feed_stream(spark, slices),
         sink,
         os.path.join(folder, "checkpoint"),
         available_now=True,
@@ -234,10 +231,10 @@ def symbol_vwap_streaming(spark: SparkSession, tables_dir: str, slice_seconds: i
     trades arriving more than 5 minutes behind the watermark are dropped."""
     use_utc(spark)
     folder = run_folder(spark, "vwap-watermarked")
-    stage_time_slices(read_feed(spark, tables_dir, TRADES), os.path.join(folder, "replay"), slice_seconds)
+    slices = stage_time_slices(read_feed(spark, tables_dir, TRADES), os.path.join(folder, "replay"), slice_seconds)
     sink = os.path.join(folder, "sums")
     stream_alerts.start_watermarked_vwap(
-        parquet_feed_stream(spark, sliced_feed_glob(os.path.join(folder, "replay")), max_files_per_trigger=1),
+        sliced_feed_stream(spark, slices),
         sink,
         os.path.join(folder, "checkpoint"),
         available_now=True,

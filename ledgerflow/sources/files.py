@@ -8,10 +8,10 @@ objects per file.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -20,6 +20,9 @@ from ledgerflow.schemas import STATS_SCHEMA
 
 VALUE_SCHEMA = StructType([StructField("value", StringType())])
 
+# Result documents are for people too: indented, with every field of every row.
+DOCUMENT_OPTIONS = {"pretty": "true", "ignoreNullFields": "false"}
+
 
 def write_json_lines(messages: DataFrame, path: str, files: int | None = None) -> None:
     """Write the ``value`` column, one message per line, into ``path``.
@@ -58,26 +61,22 @@ def write_json_documents(df: DataFrame, path: str) -> None:
     Each partition writes its own array document into its own file, so the
     rendering stays distributed; reading the folder back with
     :func:`read_json_documents` yields every element of every document.
+    Spark renders the rows; only commas and brackets are added here.
     """
 
-    def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Frames one partition's rows as one pretty-printed JSON array.  It
-        # is defined here so it travels to the Python workers by value.
-        first = True
+    def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # It is defined here so it travels to the Python workers by value.
+        opening = "["
         for batch in batches:
-            lines: list[str] = []
-            for rec in batch.to_dict(orient="records"):
-                row = {k: (None if isinstance(v, float) and pd.isna(v) else v) for k, v in rec.items()}
-                body = json.dumps(row, indent=2, ensure_ascii=False, default=str)
-                lines.append(("[\n" if first else ",\n") + body)
-                first = False
-            if lines:
-                yield pd.DataFrame({"value": lines})
-        if not first:
-            yield pd.DataFrame({"value": ["]"]})
-
-    rendered = df.mapInPandas(render, VALUE_SCHEMA)
-    rendered.write.text(path)
+            if batch.num_rows:
+                before = pa.array([opening, *[","] * (batch.num_rows - 1)])
+                yield pa.RecordBatch.from_arrays([pc.binary_join_element_wise(before, batch.column(0).cast(pa.string()), "\n")], names=["value"])
+                opening = ","
+        if opening == ",":
+            yield pa.RecordBatch.from_arrays([pa.array(["]"])], names=["value"])
+
+    rows = df.select(F.to_json(F.struct(*df.columns), DOCUMENT_OPTIONS).alias("value"))
+    rows.mapInArrow(frame, VALUE_SCHEMA).write.text(path)
 
 
 def read_json_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

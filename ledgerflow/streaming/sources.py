@@ -7,12 +7,17 @@ a bounded number of files per micro-batch.  Both give the same raw columns.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.schemas import RAW_FEED_SCHEMA, Collection
 
+# Records in one file of a sliced replay.
+ROWS_PER_FILE = 500_000
+
 
 def archived_feed_glob(tables_dir: str, collection: Collection) -> str:
     """Glob matching the archived Parquet file(s) of one feed in a tables folder."""
@@ -35,34 +40,45 @@ def archived_feed_stream(spark: SparkSession, tables_dir: str, collection: Colle
 
 
 def stage_time_slices(raw: DataFrame, folder: str, slice_seconds: int = 3600,
-                      files_per_slice: int = 1, time_column: str = "broker_ts") -> list[str]:
+                      rows_per_file: int = ROWS_PER_FILE, time_column: str = "broker_ts") -> list[str]:
     """Copy an archived feed into arrival-time slices for an ordered replay.
 
     ``folder`` must be new; nothing in it is replaced.
 
     The file source takes files oldest first, so slices are written one
-    after another, each into its own folder with ``files_per_slice`` files;
-    a stream reading them with ``maxFilesPerTrigger=files_per_slice`` then
-    sees the feed in arrival order, one slice per micro-batch.  Only the
-    list of distinct slice numbers reaches the driver.  Returns the slice
+    after another, each into its own folder.  All slices have the same
+    number of files, enough for the largest one, so that tasks share the
+    work and :func:`sliced_feed_stream` can take one slice per micro-batch.
+    Only the row count of each slice reaches the driver.  Returns the slice
     folders in order.
     """
-    from pyspark.sql import functions as F
-
     sliced = raw.withColumn("_slice", F.floor(F.unix_seconds(time_column) / F.lit(slice_seconds)))
     staged = os.path.join(folder, "_staged")
     sliced.write.partitionBy("_slice").parquet(staged)
     spark = raw.sparkSession
-    numbers = sorted(r[0] for r in spark.read.parquet(staged).select("_slice").distinct().collect())
+    rows = {r["_slice"]: r["count"] for r in spark.read.parquet(staged).groupBy("_slice").count().collect()}
+    files = math.ceil(max(rows.values(), default=1) / rows_per_file)
     out = []
-    for n in numbers:
+    for n in sorted(rows):
         part = spark.read.parquet(os.path.join(staged, f"_slice={n}"))
         target = os.path.join(folder, "slices", f"{n:012d}")
-        part.repartition(files_per_slice).write.parquet(target)
+        part.repartition(files).write.parquet(target)
+        for _ in range(files - data_files(spark, target)):  # partitions without rows leave no file
+            spark.createDataFrame([], part.schema).write.mode("append").parquet(target)
         out.append(target)
     return out
 
 
+def data_files(spark: SparkSession, folder: str) -> int:
+    """Number of Parquet files in a folder."""
+    return len(spark.read.parquet(folder).inputFiles())
+
+
+def sliced_feed_stream(spark: SparkSession, slices: list[str]) -> DataFrame:
+    """Replay of a feed staged by :func:`stage_time_slices`, one slice per micro-batch."""
+    return parquet_feed_stream(spark, os.path.join(os.path.dirname(slices[0]), "*", "*.parquet"), data_files(spark, slices[0]))
+
+
 def sliced_feed_glob(folder: str) -> str:
     """Glob of the data files of a sliced replay folder."""
     return os.path.join(folder, "slices", "*", "*.parquet")
