@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.schemas import RAW_FEED_SCHEMA, Collection
 
-# Records in one file of a sliced replay.
-ROWS_PER_FILE = 500_000
+# Records in one file of a sliced replay; a file is read and decoded by one task.
+ROWS_PER_FILE = 20_000
 
 
 def archived_feed_glob(tables_dir: str, collection: Collection) -> str:

@@ -59,6 +59,12 @@ def test_stream_replay_equals_batch(spark, odd_dir, tmp_path, name):
     same_rows(got, expected)
 
 
+def test_large_slices_are_decoded_by_several_tasks(spark, tmp_path):
+    raw = feed(spark, ["{}"]).drop("kafka_offset").crossJoin(spark.range(60_000).withColumnRenamed("id", "kafka_offset"))
+    slices = stage_time_slices(raw.select(*RAW_FEED_SCHEMA.names), str(tmp_path / "stage"))
+    assert len(slices) == 1 and len(spark.read.parquet(slices[0]).inputFiles()) >= 3
+
+
 def test_restart_from_checkpoint_matches_unbroken_run(spark, odd_dir, tmp_path):
     op = operations.OPERATIONS["net_wealth"]
     stage = str(tmp_path / "stage")
