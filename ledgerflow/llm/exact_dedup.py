@@ -5,8 +5,8 @@ ones the remainder.  Every partition builds a counting quotient filter, one
 sorted list of remainders with counts for each quotient.  The lists of a
 quotient merge without loss, whatever the number of partitions.
 Fingerprints counted more than once are only suspects: their texts are then
-compared byte by byte.  Texts that occur once never leave their partition
-for that.
+told apart by SHA-256.  Only ids and digests are shuffled for that, never
+texts.
 """
 
 from __future__ import annotations
@@ -90,33 +90,33 @@ def repeated_fingerprints(prints: DataFrame) -> DataFrame:
                          .bitwiseOR(F.col("remainders")).alias("repeated"))
 
 
-def tagged_copies(df: DataFrame, key: str, text: str) -> DataFrame:
-    """All rows with numbered columns, and of which group of equal texts they are.
-
-    Added: ``digest`` (SHA-256 of the normalised text), ``keep_id``,
-    ``group_size`` and ``kept``.
-    """
-    rows, key, text = numbered(df), f"c{df.columns.index(key)}", f"c{df.columns.index(text)}"
-
+def with_digests(df: DataFrame, text: str) -> DataFrame:
+    """All rows and columns, with ``print`` and ``digest`` (SHA-256) of the normalised text."""
     def digests(texts: list) -> list[list]:
         plain = [normalized(t) for t in texts]
         return [np.array([xxhash.xxh3_64_intdigest(t) for t in plain], np.uint64).view(np.int64),
                 [hashlib.sha256(t).hexdigest() for t in plain]]
 
-    tagged = add_columns(rows, text, digests, "print long,digest string")
-    repeated = written(repeated_fingerprints(tagged.select("print")), "repeated-prints")
-    same_print = F.col("print") == F.col("repeated")
-    single = tagged.join(repeated, same_print, "left_anti").select(
-        *rows.columns, "digest", F.col(key).alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
+    return add_columns(df, text, digests, "print long,digest string")
+
+
+def groups_of_copies(prints: DataFrame) -> DataFrame:
+    """Texts that a table of ``id``, ``row``, ``print`` and ``digest`` has more than once.
+
+    Per text: ``of`` (its digest), ``best`` (the largest id, one row of it and
+    how many rows have it) and ``group_size``.  Whole texts aren't needed, so
+    long and frequent ones cost no more than others.
+    """
+    repeated = written(repeated_fingerprints(prints.select("print")), "repeated-prints")
+    suspects = prints.join(repeated, F.col("print") == F.col("repeated"), "left_semi")
+    ids = suspects.groupBy("digest", "id").agg(F.max("row").alias("row"), F.count("*").alias("rows"))
+    groups = ids.groupBy(F.col("digest").alias("of")).agg(F.max(F.struct("id", "row", "rows")).alias("best"), F.sum("rows").alias("group_size"))
+    return written(groups.where("group_size > 1"), "groups-of-copies")
+
 
-    suspects = add_columns(tagged.join(repeated, same_print, "left_semi"), text,
-                           lambda texts: [[normalized(t) for t in texts]], "plain binary")
-    suspects = written(suspects.withColumn("row", F.monotonically_increasing_id()), "suspected-copies")
-    groups = suspects.groupBy(F.col("print").alias("p"), F.col("plain").alias("t")).agg(
-        F.max(F.struct(F.col(key).alias("id"), F.col("row").alias("row"))).alias("best"), F.count("*").alias("group_size"))
-    copies = suspects.join(groups, (F.col("print") == F.col("p")) & (F.col("plain") == F.col("t"))).select(
-        *rows.columns, "digest", F.col("best.id").alias("keep_id"), "group_size", (F.col("row") == F.col("best.row")).alias("kept"))
-    return single.unionByName(copies)
+def numbered_prints(df: DataFrame) -> DataFrame:
+    """Write the columns ``id``, ``print`` and ``digest`` with a number for each row (``row``)."""
+    return written(df.select("id", "print", "digest").withColumn("row", F.monotonically_increasing_id()), "text-prints")
 
 
 def mark_copies(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -127,11 +127,22 @@ def mark_copies(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
     smallest); of rows repeated with the same key exactly one stays.  One
     row per input row; further columns are ignored.
     """
-    found = tagged_copies(pick(df, key=key, text=text), "key", "text")
-    return found.select(F.col("c0").alias(key), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+    prints = numbered_prints(with_digests(pick(df, id=key, text=text), "text"))
+    found, single = prints.join(groups_of_copies(prints), F.col("digest") == F.col("of"), "left"), F.col("of").isNull()
+    return found.select(
+        F.col("id").alias(key), F.when(single, F.col("id")).otherwise(F.col("best.id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        (single | (F.col("row") == F.col("best.row"))).alias("kept"), F.col("digest").alias("text_sha256"))
 
 
 def drop_copies(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``df`` that stay, with all its columns."""
-    rows = tagged_copies(df, key, text).where("kept")
-    return rows.select(*(f"c{i}" for i in range(len(df.columns)))).toDF(*df.columns)
+    names = [f"c{i}" for i in range(len(df.columns))]
+    rows, id_ = with_digests(numbered(df), f"c{df.columns.index(text)}"), F.col(f"c{df.columns.index(key)}")
+    groups = groups_of_copies(numbered_prints(rows.withColumn("id", id_)))
+    best = rows.join(groups, F.col("digest") == F.col("of"), "left").where(F.col("of").isNull() | id_.eqNullSafe(F.col("best.id")))
+    if groups.where("best.rows > 1").isEmpty():
+        return best.select(names).toDF(*df.columns)
+    repeated = F.coalesce(F.col("best.rows") > 1, F.lit(False))
+    return best.where(~repeated).select(names).unionByName(
+        best.where(repeated).dropDuplicates(["digest"]).select(names)).toDF(*df.columns)

@@ -47,6 +47,14 @@ def test_exact_copies_keep_the_largest_id_and_repeated_rows_once(docs, texts):
     assert sorted(r["doc_id"] for r in twice.collect()) == sorted(max(same) for same in groups.values())
 
 
+def test_copies_are_found_without_shuffling_texts(spark):
+    long = spark.range(40).select(F.col("id").alias("doc_id"), F.repeat(F.lit("Ab "), 1000).alias("text"))
+    found = exact_dedup.mark_copies(long)
+    assert {(r["keep_id"], r["group_size"], r["kept"]) for r in found.where("doc_id < 39").collect()} == {(39, 40, False)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "text#" not in plan and "plain#" not in plan
+
+
 def test_repeated_lines_stay_in_the_largest_id_only(docs, texts):
     found, holders = by_id(line_dedup.drop_repeated_lines(docs)), collections.defaultdict(set)
     key = lambda line: lower(line.strip(" \t\n\x0b\x0c\r"))
