@@ -194,6 +194,15 @@ def test_languages_with_few_trusted_documents_keep_their_good_text(spark):
     assert min(kept[f"rare{n}"] for n in (1, 2, 3)) >= 39
 
 
+def test_vocabulary_comes_from_all_trusted_documents(spark):
+    # 254 words in twelve documents each fill the vocabulary; the others, in eight each, all stand for the same symbol.
+    common = spark.range(254 * 12).select("id", F.concat(F.lit("common"), F.col("id") % 254).alias("text"))
+    others = spark.range(10_000, 10_000 + 150 * 8).select("id", F.concat(F.lit("other"), F.col("id") % 150).alias("text"))
+    docs = common.unionByName(others).select(F.col("id").alias("doc_id"), "text", F.lit("en").alias("lang"))
+    found = quality.score_documents(docs, docs.select("doc_id")).where("doc_id >= 10000")
+    assert found.select(F.round("perplexity", 6)).distinct().count() == 1
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in (exact_dedup.mark_copies(none), line_dedup.drop_repeated_lines(none), ngram_join.similar_documents(none),
