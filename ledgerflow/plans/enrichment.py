@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import documents
 from ledgerflow.plans.documents import TRADE_STATE_FIELDS
 
-# Parts that the span of the trades is cut into, so that one account's trades and versions meet in many tasks.
-TIME_PARTS = 64
+# Versions of one account that lie in the same part of its time on average.
+VERSIONS_PER_PART = 8
 
 
 def enriched_trades(trades: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -20,28 +20,34 @@ def enriched_trades(trades: DataFrame, accounts: DataFrame, customers: DataFrame
     ``valid_from`` until just before its ``valid_to``.  Of several account
     documents with the trade's account id the one changed last counts, then
     the one with the largest id.  Trades and versions are joined by account
-    and part of the time span: a version stands in every part that it
-    touches, so the versions of a document add at most one row per part.
+    and part of its time.  Most accounts have one part; those with many
+    versions have more, so that a trade meets few of them.  A version stands
+    in every part that it touches.  Spark doesn't expect that when it
+    estimates the size of the versions, so they are never broadcast.
     Columns: those of ``trades``, account_doc_id, account_limit, products,
     owner_ids (sorted, empty without owners).
     """
-    span = trades.agg(F.min(F.unix_seconds("event_time")).alias("first"), F.max(F.unix_seconds("event_time")).alias("last")).first()
-    first, last = span["first"] or 0, span["last"] or 0
-    width = (last - first) // TIME_PARTS + 1
+    # Nearly all trades lie in this span; the first and last part take what lies outside.
+    span = trades.agg(F.percentile_approx(F.unix_seconds("event_time"), [0.01, 0.99]).alias("span")).first()["span"] or [0, 0]
+    first, last = span
 
-    def part(time: str):
-        seconds = F.least(F.greatest(F.unix_seconds(time), F.lit(first)), F.lit(last))
-        return F.floor((seconds - F.lit(first)) / F.lit(width))
+    def part(time: str) -> Column:
+        seconds = F.least(F.greatest(F.unix_seconds(time), F.lit(first)), F.lit(last)) - F.lit(first)
+        return F.floor(seconds * F.col("parts") / F.lit(last - first + 1))
 
     valid = ["valid_from", "valid_to"]
     terms = accounts.select(F.col("account_id").alias("of"), *valid, F.struct("doc_id", "account_limit", "products").alias("terms"))
     owners = customers.select(F.explode(F.col("account_ids").cast("array<string>")).alias("of"), *valid, F.col("doc_id").alias("owner"))
-    versions = terms.unionByName(owners, allowMissingColumns=True).where(
-        F.col("of").isNotNull() & (F.unix_seconds("valid_from") <= last) & (F.col("valid_to").isNull() | (F.unix_seconds("valid_to") > first)))
-    ends = F.coalesce(part("valid_to"), F.lit(TIME_PARTS))
-    versions = versions.withColumn("in_part", F.explode(F.sequence(part("valid_from"), F.least(ends, F.lit(TIME_PARTS - 1).cast("bigint")))))
-    met = trades.withColumn("part", part("event_time")).join(
-        versions,
+    versions = terms.unionByName(owners, allowMissingColumns=True).where("of is not null")
+    busy = versions.groupBy(F.col("of").alias("busy")).agg(F.ceil(F.count("*") / VERSIONS_PER_PART).alias("parts")).where("parts > 1")
+
+    def with_parts(rows: DataFrame, account: str) -> DataFrame:
+        return rows.join(busy, F.col(account) == F.col("busy"), "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+
+    until = F.when(F.col("valid_to").isNull(), F.col("parts") - 1).otherwise(F.greatest(part("valid_from"), part("valid_to")))
+    versions = with_parts(versions, "of").withColumn("in_part", F.explode(F.sequence(part("valid_from"), until)))
+    met = with_parts(trades, "account_id").withColumn("part", part("event_time")).join(
+        versions.drop("busy", "parts").hint("merge"),
         (F.col("account_id") == F.col("of")) & (F.col("part") == F.col("in_part")) & (F.col("valid_from") <= F.col("event_time"))
         & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("event_time"))), "left")
     found = met.groupBy("doc_id", *TRADE_STATE_FIELDS, "event_time").agg(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import age_band, age_years, event_time_from_millis
-from ledgerflow.plans import alerts, cash_flow, demographics, event_counts, products, symbols
+from ledgerflow.plans import alerts, cash_flow, demographics, enrichment, event_counts, products, symbols
 from ledgerflow.sources.decode import decode_accounts, decode_customers, decode_trades
 from tests.events import T0, event, feed, ms, oid, trade
 
@@ -215,3 +215,18 @@ def test_amounts_beyond_32_bits_are_judged_and_deleted_documents_keep_their_last
     changes = decode_feed(feed(spark, [trade("1", 1.0, doc_num=901), trade("2", 2.0, doc_num=902),
                                        event("transactions", None, ms(T0) + 60_000, op="delete", doc_num=901)]), TRADES)
     assert [r["doc_id"] for r in documents.deleted_ids(changes).collect()] == [oid(901)]
+
+
+def test_terms_without_an_end_hold_for_all_later_trades(spark):
+    def at(hour):
+        return T0 + dt.timedelta(hours=hour)
+
+    trades = spark.createDataFrame(
+        [(f"t{h}", "7", "abc", "buy", 1, 1.0, 1.0, at(h)) for h in range(24)],
+        "doc_id string, account_id string, symbol string, transaction_code string, amount int, price double, total double, event_time timestamp")
+    terms = [("a", "7", h, [], at(h), at(h + 0.5)) for h in range(10)] + [("a", "7", 10, [], at(10), None)]
+    accounts = spark.createDataFrame(terms, "doc_id string, account_id string, account_limit int, products array<string>, valid_from timestamp, valid_to timestamp")
+    customers = spark.createDataFrame([("c", [7], at(5), None)], "doc_id string, account_ids array<int>, valid_from timestamp, valid_to timestamp")
+    found = {r["doc_id"]: r for r in enrichment.enriched_trades(trades, accounts, customers).collect()}
+    assert [found[f"t{h}"]["account_limit"] for h in range(24)] == [min(h, 10) for h in range(24)]
+    assert [found[f"t{h}"]["owner_ids"] for h in range(24)] == [["c"] if h >= 5 else [] for h in range(24)]
