@@ -203,6 +203,15 @@ def test_vocabulary_comes_from_all_trusted_documents(spark):
     assert found.select(F.round("perplexity", 6)).distinct().count() == 1
 
 
+def test_every_trusted_document_counts_for_the_range_of_its_language(spark):
+    rng = random.Random(5)
+    trained = [r["id"] for r in spark.range(1000, 2000).where(~quality.held_out("id")).limit(40).collect()]
+    rows = [(i, sentence(rng, 150), "en", "s") for i in range(300)]
+    rows += [(i, sentence(rng, 150).replace("w", "1w"), "rare", "s") for i in trained] + [(5000, "a text", "unknown", "s")]
+    found = by_id(quality.score_documents(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([(r[0],) for r in rows[:-1]], "doc_id long")))
+    assert found[trained[0]]["highest"] != found[5000]["highest"]  # a range of its own, not that of all languages
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in (exact_dedup.mark_copies(none), line_dedup.drop_repeated_lines(none), ngram_join.similar_documents(none),
