@@ -24,6 +24,7 @@ from ledgerflow.plans.alerts import BUY_LATENESS, Z_THRESHOLD, alerts_from_score
 from ledgerflow.schemas import TRADES
 from ledgerflow.sources.decode import decode_feed
 from ledgerflow.streaming import sinks
+from ledgerflow.streaming.sources import state_in_one_wave
 
 # Kept baselines are folded into one table after so many micro-batches.
 COMPACT_EVERY = 100
@@ -151,7 +152,8 @@ def start_watermarked_trending(trades_raw: DataFrame, sink_path: str, checkpoint
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime="2 seconds")
-    return writer.start()
+    with state_in_one_wave(trades_raw.sparkSession):
+        return writer.start()
 
 
 def read_watermarked_trending(spark: SparkSession, sink_path: str, k: int = 3) -> DataFrame:

@@ -7,8 +7,10 @@ a bounded number of files per micro-batch.  Both give the same raw columns.
 
 from __future__ import annotations
 
+import contextlib
 import math
 import os
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,23 @@ from ledgerflow.schemas import RAW_FEED_SCHEMA, Collection
 ROWS_PER_FILE = 20_000
 
 
+@contextlib.contextmanager
+def state_in_one_wave(spark: SparkSession) -> Iterator[None]:
+    """Streams first started inside keep their state in at most as many partitions as the cluster has cores.
+
+    Every micro-batch opens, commits and writes out all partitions, empty or
+    not, and a stream can't merge small ones, so more of them only add files.
+    A restarted stream keeps the number that its checkpoint names.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def archived_feed_glob(tables_dir: str, collection: Collection) -> str:
     """Glob matching the archived Parquet file(s) of one feed in a tables folder."""
     return os.path.join(tables_dir, f"{collection.table}*.parquet")

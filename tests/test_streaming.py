@@ -114,6 +114,22 @@ def test_watermark_drops_trades_behind_it(spark, tmp_path):
     assert out[(dt.datetime(2024, 1, 1, 0, 20), "t")] == 2
 
 
+@pytest.mark.parametrize("start", [stream_alerts.start_watermarked_trending])
+def test_watermarked_streams_keep_no_more_state_partitions_than_cores(spark, tmp_path, start):
+    src, before = str(tmp_path / "src"), spark.conf.get("spark.sql.shuffle.partitions")
+    _write_files(spark, src, [[trade("a", 1.0, symbol="s", at=T0)]])
+    many = str(spark.sparkContext.defaultParallelism + 3)
+    spark.conf.set("spark.sql.shuffle.partitions", many)
+    try:
+        raw = parquet_feed_stream(spark, os.path.join(src, "*", "*.parquet"))
+        start(raw, str(tmp_path / "sink"), str(tmp_path / "ckpt"), available_now=True).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == many
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [name for name in os.listdir(tmp_path / "ckpt" / "state" / "0") if name.isdigit()]
+    assert 0 < len(partitions) <= spark.sparkContext.defaultParallelism
+
+
 def test_alert_stream_keeps_the_first_baseline_and_waits_for_it(spark, tmp_path):
     from ledgerflow.sources import files
     from ledgerflow.streaming import sinks
