@@ -114,7 +114,7 @@ def test_watermark_drops_trades_behind_it(spark, tmp_path):
     assert out[(dt.datetime(2024, 1, 1, 0, 20), "t")] == 2
 
 
-@pytest.mark.parametrize("start", [stream_alerts.start_watermarked_trending])
+@pytest.mark.parametrize("start", [stream_alerts.start_watermarked_trending, stream_alerts.start_watermarked_vwap])
 def test_watermarked_streams_keep_no_more_state_partitions_than_cores(spark, tmp_path, start):
     src, before = str(tmp_path / "src"), spark.conf.get("spark.sql.shuffle.partitions")
     _write_files(spark, src, [[trade("a", 1.0, symbol="s", at=T0)]])
