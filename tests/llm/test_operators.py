@@ -203,6 +203,17 @@ def test_vocabulary_comes_from_all_trusted_documents(spark):
     assert found.select(F.round("perplexity", 6)).distinct().count() == 1
 
 
+@pytest.mark.parametrize("share", [1, 50])
+def test_common_words_are_those_of_trusted_texts(spark, share):
+    rng = random.Random(6)
+    # Low numbers are common; texts that aren't trusted also share words of their own.
+    texts = [{f"w{int(1500 * rng.random() ** 3)}" for _ in range(400)} | ({f"other{n}" for n in range(20)} if i % share else set()) for i in range(300)]
+    rows = spark.createDataFrame([(i, " ".join(sorted(words))) for i, words in enumerate(texts)], "key long, text string")
+    counts = collections.Counter(w for words in texts[::share] for w in words)
+    expected = sorted(counts, key=lambda w: (-counts[w], w))[:quality.VOCABULARY]
+    assert quality.common_words(rows, spark.range(0, 300, share).toDF("trusted")) == expected
+
+
 def test_every_trusted_document_counts_for_the_range_of_its_language(spark):
     rng = random.Random(5)
     trained = [r["id"] for r in spark.range(1000, 2000).where(~quality.held_out("id")).limit(40).collect()]
