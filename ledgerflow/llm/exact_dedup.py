@@ -140,7 +140,8 @@ def drop_copies(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
     names = [f"c{i}" for i in range(len(df.columns))]
     rows, id_ = with_digests(numbered(df), f"c{df.columns.index(text)}"), F.col(f"c{df.columns.index(key)}")
     groups = groups_of_copies(numbered_prints(rows.withColumn("id", id_)))
-    best = rows.join(groups, F.col("digest") == F.col("of"), "left").where(F.col("of").isNull() | id_.eqNullSafe(F.col("best.id")))
+    # Groups grow with the table and rows are long: each task looks up its share, so that rows aren't sorted.
+    best = rows.join(groups.hint("shuffle_hash"), F.col("digest") == F.col("of"), "left").where(F.col("of").isNull() | id_.eqNullSafe(F.col("best.id")))
     if groups.where("best.rows > 1").isEmpty():
         return best.select(names).toDF(*df.columns)
     repeated = F.coalesce(F.col("best.rows") > 1, F.lit(False))

@@ -266,7 +266,7 @@ def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text") ->
         found = [shingles(t) for t in columns[0]]
         yield [[set_id(s) for s in found], [s.tobytes() for s in found]]
 
-    texts = rows.join(sources, F.col("key").eqNullSafe(F.col("source")), "left_semi").select("text")
+    texts = rows_with_keys(rows, "key", sources).select("text")
     sets = map_rows(texts, as_sets, "owner long, shingles binary").dropDuplicates(["owner"])
 
     # Tiles of a group: every two parts of it meet in one of them.
