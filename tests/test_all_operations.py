@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
+
+from pyspark.sql import functions as F
 
 from ledgerflow.jobs import feeds, streams
 from ledgerflow.jobs.common import replay_clock
@@ -42,3 +45,23 @@ def test_alerts_with_renewed_baselines_match_duckdb_and_survive_a_restart(spark,
         source = os.path.join(slices[0], "*.parquet") if last == 1 else sliced_feed_glob(str(tmp_path / "replay"))
         refreshing.start_refreshing_alerts(parquet_feed_stream(spark, source, max_files_per_trigger=1), sink, checkpoint, available_now=True).awaitTermination()
     assert_same_rows(streams.sinks.read_appended(spark, sink), odd_dir, refreshing.REFRESHING_BASELINE_ALERTS_SQL)
+
+
+def test_a_very_active_account_is_spread_over_its_minutes(spark):
+    # Totals that differ by little beside their size, in ten minutes of one account; made up for the test.
+    trades = spark.range(2000).select(
+        F.lit(0).alias("kafka_partition"), F.col("id").alias("kafka_offset"), F.lit("one").alias("account_id"), F.lit("buy").alias("transaction_code"),
+        (F.lit(1e9) + F.col("id") % 2).alias("total"), *(F.timestamp_seconds(F.lit(1_700_000_040) + F.floor(F.col("id") * 0.3)).alias(c) for c in ("event_time", "broker_ts")))
+    first, second = (refreshing.arrived(trades.where(half)) for half in ("kafka_offset < 1000", "kafka_offset >= 1000"))
+    totals = refreshing.new_totals(refreshing.sums_by_minute(first, None))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        alerts = refreshing.judged(second, refreshing.sums_by_minute(second, totals), threshold=0.9)
+        joins = re.findall(r"SortMergeJoin \[(.*?)\]", alerts._jdf.queryExecution().executedPlan().toString())
+        found = alerts.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert joins and all(len(keys.split(", ")) == 2 for keys in joins)  # by account and minute
+    assert len(found) == 500 and {r["transactions_count"] for r in found} == {1000, 1200, 1400, 1600, 1800}
+    assert all(abs(r["z_score"] - (1 - 1 / r["transactions_count"]) ** 0.5) < 1e-6 for r in found)
