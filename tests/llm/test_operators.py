@@ -214,6 +214,14 @@ def test_common_words_are_those_of_trusted_texts(spark, share):
     assert quality.common_words(rows, spark.range(0, 300, share).toDF("trusted")) == expected
 
 
+def test_rare_words_are_left_out_of_the_first_count(spark):
+    # Every text has a word of its own, and every second one a word that the others lack.
+    rows = spark.range(0, 2000, 1, 4).select(F.col("id").alias("key"), F.concat_ws(" ", F.lit("all all"), F.concat(F.lit("own"), "id"), F.when(F.col("id") % 2 == 0, "even")).alias("text"))
+    counts = quality.words_found(rows, quality.SELDOM).groupBy("word").agg(F.sum("n").alias("n"))
+    assert {r["word"]: r["n"] for r in counts.collect()} == {"all": 2000, "even": 1000, None: 4}
+    assert quality.candidates_found(rows, spark.range(0, 2000, 4).toDF("trusted"), ["all", "even", "own4", "own5", "none"]) == [500, 500, 1, 0, 0]
+
+
 def test_every_trusted_document_counts_for_the_range_of_its_language(spark):
     rng = random.Random(5)
     trained = [r["id"] for r in spark.range(1000, 2000).where(~quality.held_out("id")).limit(40).collect()]
