@@ -222,6 +222,12 @@ def test_rare_words_are_left_out_of_the_first_count(spark):
     assert quality.candidates_found(rows, spark.range(0, 2000, 4).toDF("trusted"), ["all", "even", "own4", "own5", "none"]) == [500, 500, 1, 0, 0]
 
 
+def test_costs_have_a_place_only_for_known_n_grams(spark):
+    costs = spark.createDataFrame([(0x010203, 1.0, 2.0), (0x0102FF, 3.0, 4.0), (0xFFFF00, 5.0, 6.0)], "gram int, first double, second double")
+    found = {r["context"]: sorted(zip(r["third"], r["first"], r["second"])) for r in quality.costs_by_context(costs).collect()}
+    assert found == {0x0102: [(3, 1.0, 2.0), (255, 3.0, 4.0)], 0xFFFF: [(0, 5.0, 6.0)]}
+
+
 def test_every_trusted_document_counts_for_the_range_of_its_language(spark):
     rng = random.Random(5)
     trained = [r["id"] for r in spark.range(1000, 2000).where(~quality.held_out("id")).limit(40).collect()]
