@@ -139,7 +139,8 @@ def count_shingles(texts: DataFrame) -> np.ndarray:
     counted = texts.mapInArrow(count, "at long, cells binary").repartition("at").mapInArrow(add, "at long, cells binary")
     for row in counted.toLocalIterator():  # together 32 MB, whatever the number of documents
         total[row["at"]:row["at"] + CELL_RANGE] = np.frombuffer(row["cells"], np.int64)
-    return np.maximum(total - int(total.mean()), 0).clip(max=(1 << 31) - 1).astype(np.int32)
+    total -= int(total.mean())  # in place, as this is the driver's memory
+    return total.clip(0, (1 << 31) - 1, out=total).astype(np.int32)
 
 
 def set_id(shingle_set: np.ndarray) -> int | None:

@@ -9,6 +9,7 @@ import collections
 import os
 import random
 import re
+import tracemalloc
 
 import pytest
 import sentencepiece
@@ -228,6 +229,27 @@ def test_costs_have_a_place_only_for_known_n_grams(spark):
     assert found == {0x0102: [(3, 1.0, 2.0), (255, 3.0, 4.0)], 0xFFFF: [(0, 5.0, 6.0)]}
 
 
+def test_both_models_share_the_joins_and_their_probabilities_add_up(spark):
+    # Three contexts with every third word; the second model has not seen the last one.
+    contexts = (0x0102, 0x0203, 0x0304)
+    grams = [(context << 8 | word, max(0, 9 - word), max(0, word - 250) if context < 0x0304 else 0) for context in contexts for word in range(1, 256)]
+    costs = quality.model_costs(spark.createDataFrame(grams, "gram int, first long, second long"))
+    assert costs._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2
+    sums = costs.groupBy(F.shiftright("gram", 8).alias("context")).agg(*(F.sum(F.exp(-F.col(name))).alias(name) for name in quality.MODELS)).collect()
+    assert {r["context"]: (round(r["first"], 9), round(r["second"], 9)) for r in sums} == dict.fromkeys(contexts, (1, 1))
+
+
+def test_shingle_counters_take_little_of_the_drivers_memory(spark):
+    texts = spark.range(20).select(F.concat_ws(" ", F.lit("one two three four five"), "id").alias("text"))
+    tracemalloc.start()
+    try:
+        cells = ngram_join.count_shingles(texts)
+        assert tracemalloc.get_traced_memory()[1] < 2 * 8 * ngram_join.CELLS  # the totals once, and the result
+    finally:
+        tracemalloc.stop()
+    assert sorted(cells[cells > 0].tolist()) == [1] * 20 + [20]
+
+
 def test_every_trusted_document_counts_for_the_range_of_its_language(spark):
     rng = random.Random(5)
     trained = [r["id"] for r in spark.range(1000, 2000).where(~quality.held_out("id")).limit(40).collect()]
